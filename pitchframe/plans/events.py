@@ -130,7 +130,7 @@ def rest_days_job(events: DataFrame) -> DataFrame:
 def late_events_job(events: DataFrame) -> DataFrame:
     """Records whose team already had a later-dated record arrive before them."""
     recs = team_records(events, carry=["log_time"]).withColumn("_day", utc_date("log_time"))
-    arrival = record_order(arrival=True)[1:]
+    arrival = record_order(arrival=True)
     out = prefix_aggregate(
         recs, ["team_name"], "_day", arrival,
         {"max_prior_ts": ("max", F.col("event_timestamp"))}, inclusive=False,

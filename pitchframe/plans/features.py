@@ -157,7 +157,7 @@ def arrival_stats_job(events: DataFrame) -> DataFrame:
     for any cut of the log into micro-batches.
     """
     recs = team_records(events, carry=["log_time"]).withColumn("_day", utc_date("log_time"))
-    stats = running_counters(recs, ["team_name"], "_day", record_order(arrival=True)[1:])
+    stats = running_counters(recs, ["team_name"], "_day", record_order(arrival=True))
     return stats.select(*REC_KEY, "team_name", *COUNTERS, "event_timestamp", "log_time")
 
 

@@ -18,7 +18,7 @@ from pitchframe.plans import reports as RE
 from pitchframe.plans import serving as SV
 from pitchframe.plans.events import POS, _events, matches_job
 from pitchframe.schemas import COUNTERS, FORM_FEATURES, MATCH_FEATURES
-from pitchframe.sources.tables import read_table, run_folder
+from pitchframe.sources.tables import read_table, run_folder, ship_package
 
 MATCH_CLASSES = ["H", "D", "A"]          # fixed encoding H=0, D=1, A=2
 FORM_CLASSES = ["A", "D", "H"]           # alphabetical encoding A=0, D=1, H=2
@@ -191,6 +191,7 @@ def training_curve(spark: SparkSession, folder: str) -> DataFrame:
                         "loss_sum": loss[m].sum(axis=0), "n": np.int64(m.sum()),
                     })
 
+    ship_package(spark)
     schema = "split string, round int, loss_sum double, n long"
     sums = rows.mapInPandas(per_round, schema)
     return sums.groupBy("split", "round").agg((F.sum("loss_sum") / F.sum("n")).alias("logloss"))
@@ -226,6 +227,7 @@ def shap_values(spark: SparkSession, folder: str) -> DataFrame:
                     "base_value": base,
                 })
 
+    ship_package(spark)
     schema = ("log_partition int, log_offset long, class_name string, feature string, "
               "feature_value double, shap double, base_value double")
     return rows.mapInPandas(explain, schema)
@@ -253,20 +255,20 @@ def shap_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_match_requests(requests: DataFrame, online: DataFrame, model: BoostedModel) -> DataFrame:
-    """status, missing sides, probabilities and top label per match request."""
-    valid = SV.validate_requests_job(requests)
-    feats = SV.matchup_features_job(valid, online)
-    ok = feats.where(F.size("missing") == 0)
-    scored = model.predict_proba(ok).select("request_id", "p_h", "p_d", "p_a")
-    base = valid.select("request_id", "status", "home_team", "away_team")
-    j = base.join(feats.select("request_id", "missing"), "request_id", "left").join(scored, "request_id", "left")
+    """status, missing sides, probabilities and top label per match request.
+
+    A single linear plan (validation, static lookups, model transform), so it
+    runs unchanged on a request stream.
+    """
+    m = SV.matchups(SV.validate_requests_job(requests), online)
+    scored = model.predict_proba(m)
     status = (
         F.when(F.col("status") == "invalid", "invalid")
         .when(F.size("missing") > 0, "not_found")
         .otherwise("ok")
     )
-    is_ok = F.col("p_h").isNotNull()
-    return j.select(
+    is_ok = status == "ok"
+    return scored.select(
         "request_id", "home_team", "away_team", status.alias("status"),
         F.when(F.col("status") == "ok", F.col("missing")).alias("missing"),
         F.when(is_ok, probability_map("p_h", "p_d", "p_a")).alias("probabilities"),

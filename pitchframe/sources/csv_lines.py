@@ -28,10 +28,9 @@ def read_export_folder(spark: SparkSession, folder: str, pattern: str = "*.csv")
     then split into lines; a final line end does not create an empty line.
     """
     files = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
+        spark.read.option("recursiveFileLookup", True)
         .option("pathGlobFilter", pattern)
-        .text(folder)
+        .text(folder, wholetext=True)
         .select(F.col("_metadata.file_path").alias("file_name"), F.col("value"))
     )
     body = F.regexp_replace(F.col("value"), r"(\r?\n)$", "")

@@ -42,3 +42,28 @@ def shared_folder(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared folder."""
     return os.path.join(shared_folder(spark), "pitchframe", job, uuid.uuid4().hex)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    Jobs that run pandas functions on executors call this; the package is
+    zipped on the driver and distributed with ``addPyFile``.
+    """
+    import pitchframe
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+
+    pkg_dir = os.path.dirname(os.path.abspath(pitchframe.__file__))
+    archive = shutil.make_archive(
+        os.path.join(tempfile.mkdtemp(prefix="pitchframe-pkg-"), "pitchframe"), "zip",
+        root_dir=os.path.dirname(pkg_dir), base_dir="pitchframe",
+    )
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
