@@ -61,9 +61,10 @@ def read_log_stream(spark: SparkSession, folder: str, glob: str | None = None,
 
 
 def _count_team(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    recs = pd.concat(list(chunks), ignore_index=True)
-    if recs.empty:
+    parts = [c for c in chunks if len(c)]
+    if not parts:
         return
+    recs = pd.concat(parts, ignore_index=True)
     recs = recs.sort_values(
         ["log_time", "log_partition", "log_offset", "is_home"], ascending=[True, True, True, False],
         kind="mergesort",
