@@ -294,3 +294,34 @@ def materialize(
     merged = store.materialize_rows(_history(spark, folder), read_table(spark, folder, "online_store_rows"), start, end)
     path = store.write_snapshot_version(merged, run_folder(spark, "materialize"))
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered as views.
+LATEST_PER_ENTITY_SQL = """
+SELECT team_name, matches_played, wins, draws, losses, goals_for, goals_against, event_timestamp
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY team_name
+    ORDER BY event_timestamp DESC, matches_played DESC NULLS LAST, pushed_at DESC) AS rn
+  FROM feature_push_log)
+WHERE rn = 1
+"""
+
+ACTIVE_TEAMS_SQL = f"SELECT * FROM ({LATEST_PER_ENTITY_SQL}) WHERE matches_played > 0"
+
+LEADERBOARD_SQL = f"""
+SELECT CAST(row_number() OVER (
+         ORDER BY wins DESC NULLS LAST, goals_for DESC NULLS LAST,
+                  goals_against ASC NULLS LAST, team_name) AS INTEGER) AS rank,
+       team_name, matches_played, wins, draws, losses, goals_for, goals_against
+FROM ({LATEST_PER_ENTITY_SQL})
+QUALIFY rank <= 20
+"""
+
+TEAM_HISTORY_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY event_timestamp DESC, pushed_at DESC) AS INTEGER) AS rank,
+       team_name, matches_played, wins, draws, losses, goals_for, goals_against, event_timestamp, pushed_at
+FROM feature_push_log
+WHERE team_name = 'estrela_viajante'
+QUALIFY rank <= 10
+"""
