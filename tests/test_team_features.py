@@ -64,6 +64,7 @@ def test_trailing_frame_across_small_blocks(spark):
     })
     pdf.loc[::7, "x"] = np.nan
     df = spark.createDataFrame(pdf)
+    df = df.withColumn("x", F.when(~F.isnan("x"), F.col("x")))  # missing values as nulls
 
     def aggs(w):
         return {"m": F.avg("x").over(w)}
