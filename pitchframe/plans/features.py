@@ -296,7 +296,7 @@ def materialize(
     return spark.read.parquet(path)
 
 
-# Reference SQL (DuckDB dialect) over the raw tables registered as views.
+# SQL stating the expected result (DuckDB dialect) over the raw tables registered as views.
 LATEST_PER_ENTITY_SQL = """
 SELECT team_name, matches_played, wins, draws, losses, goals_for, goals_against, event_timestamp
 FROM (

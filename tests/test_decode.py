@@ -13,7 +13,7 @@ TEXT = [j for j, _, k in EVENT_FIELDS if k == "text"]
 
 
 def py_decode(value):
-    """Reference decoder: returns the decoded dict or None when rejected."""
+    """Plain-Python decoder: returns the decoded dict or None when rejected."""
     if value is None or value.strip() == "":
         return None
     try:
