@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 import math
-from functools import lru_cache
 
 import numpy as np
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchframe.llm.batches import WordCache, map_batches
+from pitchframe.llm.batches import map_batches
 from pitchframe.llm.linking import similar_components
 from pitchframe.llm.storage import saved
 
 WORDS = 5
 _ODD = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
+_STEPS = np.arange(12, dtype=np.uint64) * _ODD[0]
+
 
 def _mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * _ODD[1]
@@ -24,15 +25,10 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(1)
-def _word_hashes() -> WordCache:
-    return WordCache(lambda word: xxhash.xxh64_intdigest(word))
-
-
 def shingle_hashes(text: str | None) -> np.ndarray:
     """Hashes of all runs of five words of a text; a shorter text is one run, a blank one has none."""
     words = (text or "").split()
-    hashes = np.fromiter(map(_word_hashes().bounded().__getitem__, words), np.uint64, len(words))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
     runs = max(len(words) - WORDS + 1, min(len(words), 1))
     total = np.zeros(runs, np.uint64)
     for j in range(min(WORDS, len(words))):
@@ -54,49 +50,60 @@ class DartSketch:
 
     def __init__(self, size: int, seed: int = 1):
         self.size = size
-        self.darts = size * (math.log(size) + 3)
-        self.seed = np.uint64(seed)
-        self.heights = [2.0**-6, *(2.0**-k for k in range(6, 0, -1))]
-        self.chances = np.array([np.cumsum([math.exp(-h) * h**k / math.factorial(k) for k in range(12)]) for h in [*self.heights, 1.0]])
+        self.darts = size * (math.log(size) + 2)
+        draw = np.random.default_rng(seed)
+        self.seed, *factors = draw.integers(0, 2**63, 1025, np.uint64) * np.uint64(2) + np.uint64(1)
+        self.factors = np.array(factors)
+        self.heights = np.array([2.0**-6, *(2.0**-k for k in range(6, 0, -1)), *[1.0] * (len(factors) - 7)])
+        self.tops = np.cumsum(self.heights)
+        at_most = [[math.exp(-h) * h**k / math.factorial(k) for k in range(12)] for h in self.heights[:8]]
+        self.chances = (np.minimum(np.cumsum(at_most, 1), 1 - 2.0**-50) * 2.0**64).astype(np.uint64)
 
     def signature(self, elements: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """Kept dart of each coordinate for distinct ``elements`` with positive ``weights``."""
-        cells = np.ceil(weights).astype(np.int64)
-        offset = np.arange(cells.sum()) - np.repeat(np.cumsum(cells) - cells, cells)
-        hashes = _mix(np.repeat(elements, cells) + offset.astype(np.uint64) * _ODD[3] + self.seed)
-        room = np.repeat(weights, cells) - offset
-        strips, most = 1, self.darts / weights.sum()
+        if len(elements) == np.count_nonzero(weights == 1):
+            hashes, room = _mix(elements + self.seed), None
+        else:
+            cells = np.ceil(weights).astype(np.int64)
+            offset = np.arange(cells.sum()) - np.repeat(np.cumsum(cells) - cells, cells)
+            hashes = _mix(np.repeat(elements, cells) + offset.astype(np.uint64) * _ODD[3] + self.seed)
+            room = np.repeat(weights, cells) - offset
+        most = self.darts / weights.sum()
         while True:
-            while self._top(strips) < most:
-                strips += 1
+            strips = min(int(np.searchsorted(self.tops, most)) + 1, len(self.tops))
             coordinate, rank, dart = self._throw(hashes, room, strips)
-            order = np.lexsort((dart, rank))
-            filled, first = np.unique(coordinate[order], return_index=True)
-            if len(filled) == self.size:
-                return dart[order][first]
-            most = 2 * self._top(strips)
-
-    def _top(self, strips: int) -> float:
-        """Rank where the first ``strips`` strips end."""
-        return sum(self.heights[:strips]) + max(0, strips - len(self.heights))
-
-    def _throw(self, hashes: np.ndarray, room: np.ndarray, strips: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        kind = np.minimum(np.arange(strips), len(self.heights))
-        base = np.array([self._top(s) for s in range(strips)])
-        drawn = _mix(hashes[:, None] + (np.arange(strips, dtype=np.uint64) * _ODD[4])[None, :])
-        chance = (drawn >> np.uint64(11)) * 2.0**-53
-        row, strip = np.nonzero(chance > self.chances[kind, 0][None, :])
-        found, chance = drawn[row, strip], chance[row, strip]
+            order = np.lexsort((rank, coordinate))
+            coordinate = coordinate[order]
+            first = np.concatenate(([True], coordinate[1:] != coordinate[:-1])) if len(order) else []
+            if np.count_nonzero(first) == self.size or strips == len(self.tops):
+                kept = np.zeros(self.size, np.uint64)
+                kept[coordinate[first]] = dart[order][first]
+                return kept
+            most = 2 * self.tops[strips - 1]
+
+    def _throw(self, hashes: np.ndarray, room: np.ndarray | None, strips: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Coordinate, rank and hash of each dart below its element's weight in the first strips.
+
+        A strip's number of darts per cell has a Poisson distribution with the
+        strip's height as its mean.
+        """
+        kind = np.minimum(np.arange(strips), 7)
+        drawn = hashes[:, None] * self.factors[None, :strips]
+        row, strip = np.nonzero(drawn > self.chances[kind, 0][None, :])
+        found = drawn[row, strip]
         parts = []
-        for k in range(1, 13):
-            dart = _mix(found + np.uint64(k) * _ODD[0])
-            height = np.where(kind[strip] < len(self.heights), np.append(self.heights, 1.0)[kind[strip]], 1.0)
-            rank = base[strip] + height * ((dart >> np.uint64(32)) * 2.0**-32)
-            below = (_mix(dart) >> np.uint64(11)) * 2.0**-53 < room[row]
-            parts.append((_mix(dart + _ODD[1])[below] % np.uint64(self.size), rank[below], dart[below]))
-            if k == 12 or not len(again := np.nonzero(chance > self.chances[kind[strip], k])[0]):
+        for k in range(1, 12):
+            dart = _mix(found + _STEPS[k])
+            rank = self.tops[strip] - self.heights[strip] * ((dart >> np.uint64(11)) * 2.0**-53)
+            place = dart * _ODD[1]
+            if room is not None:
+                below = ((place << np.uint64(20)) >> np.uint64(11)) * 2.0**-53 < room[row]
+                place, rank, dart = place[below], rank[below], dart[below]
+            parts.append(((place >> np.uint64(44)) % np.uint64(self.size), rank, dart))
+            again = np.nonzero(found > self.chances[kind[strip], k])[0]
+            if not len(again):
                 break
-            row, strip, found, chance = row[again], strip[again], found[again], chance[again]
+            row, strip, found = row[again], strip[again], found[again]
         return tuple(np.concatenate(p) for p in zip(*parts))
 
 
