@@ -1,23 +1,32 @@
 """Similar items from shared buckets: verified links and their connected components.
 
 Items that share a banding bucket are candidates.  Comparing all pairs of a
-bucket would cost the square of its size, so links are found in three steps
-that together miss no link between different components:
+bucket would cost the square of its size, so a bucket's members are compared
+with a few hubs first, which joins most of a large group of copies:
 
 1. Each bucket's smallest id is compared with every other member.
-2. In buckets that still hold several components, the most typical member
-   (the one with the smallest share of shingles found nowhere else) is
-   compared with every other member.
-3. What is left over, all members outside a bucket's largest component, is
-   compared with every member of the other components.  An upper bound from
-   the shingles that occur in one item only removes hopeless pairs inside the
-   join, before any set is compared.
+2. In buckets that still hold several components, the members outside the
+   largest one are compared with that component's smallest id and with one of
+   themselves, another one each time, until a turn adds less than a hundredth
+   to the links.
+
+``hub_components`` ends there.  ``all_components`` goes on, so that no link
+between different components is missed:
+
+3. The most typical member of an open bucket (the one with the smallest share
+   of shingles found nowhere else) is compared with every other member.
+4. All members still outside a bucket's largest component are compared with
+   every member of the other components.  An upper bound from the shingles
+   that occur in one item only removes hopeless pairs inside the join, before
+   any set is compared.  It is sharp where edits make new shingles, as with
+   runs of words, and weak for short runs of characters.
 
 Everything is DataFrame code; sets are compared as arrays in the JVM.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -62,22 +71,38 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFr
     return both.where(fits & (shared >= threshold * (total - shared))).select("a", "b")
 
 
-def similar_components(
-    buckets: DataFrame, shingle_sets: Callable[[DataFrame], DataFrame], threshold: float, job: str
-) -> DataFrame:
-    """Components (id, component) of items linked by verified similarity.
-
-    ``buckets`` has rows (bucket, id); ``shingle_sets`` gets a table of ids and
-    returns (id, shingles) with each item's distinct shingle hashes.  Items
-    without a link are absent.  An empty input gives an empty result.
-    """
+def _hub_links(buckets: DataFrame, shingle_sets: Callable[[DataFrame], DataFrame], threshold: float, job: str) -> tuple[DataFrame, ...]:
+    """The colliding (bucket, id), their shingle sets, the links to hubs and the components of these."""
     lows = buckets.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     live = saved(buckets.join(lows.select("bucket", "low"), "bucket").distinct(), job)
     sets = saved(shingle_sets(live.select("id").distinct()), job)
     pairs = live.where("id <> low").select(F.col("id").alias("a"), F.col("low").alias("b")).distinct()
     links = saved(similar_pairs(pairs, sets, threshold), job)
-    found = components(links, job)
+    for turn in itertools.count():
+        found = components(links, job)
+        rest = _outside_largest(_open_buckets(live, found))
+        peers = rest.groupBy("bucket").agg(F.min_by("id", F.xxhash64("id", F.lit(turn))).alias("peer"))
+        others = rest.join(peers, "bucket").select("id", F.explode(F.array("hub", "peer")).alias("other")).where("id <> other")
+        pairs = others.select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct()
+        more = saved(similar_pairs(pairs, sets, threshold), job)
+        links, before = links.unionByName(more), links.count()
+        if more.count() <= before / 100:
+            return live, sets, links, components(links, job)
+
+
+def hub_components(buckets: DataFrame, shingle_sets: Callable[[DataFrame], DataFrame], threshold: float, job: str) -> DataFrame:
+    """Components (id, component) of items linked to the hubs of their buckets; work grows with the input.
+
+    ``buckets`` has rows (bucket, id); ``shingle_sets`` gets a table of ids and
+    returns (id, shingles) with each item's distinct shingle hashes.  Items
+    without a link are absent.  An empty input gives an empty result.
+    """
+    return _hub_links(buckets, shingle_sets, threshold, job)[-1]
+
 
+def all_components(buckets: DataFrame, shingle_sets: Callable[[DataFrame], DataFrame], threshold: float, job: str) -> DataFrame:
+    """As ``hub_components``, with all links between members of one bucket."""
+    live, sets, links, found = _hub_links(buckets, shingle_sets, threshold, job)
     open_members = saved(_open_buckets(live, found), job)
     typical = saved(_shared_counts(open_members.select("id").distinct(), sets), job)
     members = open_members.join(typical, "id").where(F.col("shared") >= threshold * F.col("n"))
@@ -88,10 +113,7 @@ def similar_components(
     found = components(links, job)
 
     members = saved(_open_buckets(members.select("bucket", "id"), found).join(typical, "id"), job)
-    sizes = members.groupBy("bucket", "component").count()
-    largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "component")).alias("most"))
-    rest = members.join(largest, "bucket").where("component <> most.component").drop("most")
-    last = saved(similar_pairs(_bounded_pairs(members, rest, threshold), sets, threshold), job)
+    last = saved(similar_pairs(_bounded_pairs(members, _outside_largest(members), threshold), sets, threshold), job)
     return components(links.unionByName(last), job) if last.head(1) else found
 
 
@@ -102,6 +124,13 @@ def _open_buckets(members: DataFrame, found: DataFrame) -> DataFrame:
     return labelled.join(several.select("bucket"), "bucket")
 
 
+def _outside_largest(members: DataFrame) -> DataFrame:
+    """Members outside their bucket's largest component, whose smallest id becomes ``hub``."""
+    sizes = members.groupBy("bucket", "component").count()
+    largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "component")).alias("most")).select("bucket", F.col("most.component").alias("hub"))
+    return members.join(largest, "bucket").where("component <> hub")
+
+
 def _shared_counts(ids: DataFrame, sets: DataFrame) -> DataFrame:
     """Per id its number of shingles ``n`` and how many of them another of the ids has too."""
     own = sets.join(ids, "id")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.llm.batches import map_batches
-from pitchframe.llm.linking import similar_components
+from pitchframe.llm.linking import all_components
 from pitchframe.llm.storage import saved
 
 WORDS = 5
@@ -144,7 +144,7 @@ def near_duplicate_classes(
     distinct = sketched.groupBy("copy").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     firsts = saved(distinct, "near-duplicates")
     buckets = sketched.join(firsts.select("id"), "id").select(F.explode("keys").alias("bucket"), "id")
-    found = similar_components(
+    found = all_components(
         buckets, lambda ids: map_batches(texts.join(ids, "id"), "text", sets, "shingles array<int>"), threshold, "near-duplicates")
     classes = firsts.join(found, "id", "left").select("copy", F.coalesce("component", "id").alias("class"), "copies")
     return sketched.select("id", "copy").join(classes, "copy").select(F.col("id").alias("doc"), "class", "copies")
