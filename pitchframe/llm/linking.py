@@ -13,13 +13,11 @@ with a few hubs first, which joins most of a large group of copies:
 ``hub_components`` ends there.  ``all_components`` goes on, so that no link
 between different components is missed:
 
-3. The most typical member of an open bucket (the one with the smallest share
-   of shingles found nowhere else) is compared with every other member.
-4. All members still outside a bucket's largest component are compared with
-   every member of the other components.  An upper bound from the shingles
-   that occur in one item only removes hopeless pairs inside the join, before
-   any set is compared.  It is sharp where edits make new shingles, as with
-   runs of words, and weak for short runs of characters.
+3. All members still outside a bucket's largest component are compared with
+   every member of the other components.  Each item has a parity sketch: bit i
+   tells whether an odd number of its shingles hash to i.  Two sketches differ
+   in at most as many bits as the sets differ in shingles, so a few bit counts
+   inside the join remove nearly all hopeless pairs, and never a link.
 
 Everything is DataFrame code; sets are compared as arrays in the JVM.
 """
@@ -34,6 +32,8 @@ from pyspark.sql import functions as F
 
 from pitchframe.llm.storage import saved
 
+PARITY_WORDS = 16
+
 
 def components(edges: DataFrame, job: str = "components") -> DataFrame:
     """Connected components of undirected ``edges`` (a, b): one row (id, component) per node.
@@ -68,7 +68,7 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFr
     shared = F.size(F.array_intersect("x", "y"))
     total = F.size("x") + F.size("y")
     fits = F.least(F.size("x"), F.size("y")) >= threshold * F.greatest(F.size("x"), F.size("y"))
-    return both.where(fits & (shared >= threshold * (total - shared))).select("a", "b")
+    return both.where(fits & (shared >= threshold * (total - shared) - 1e-9)).select("a", "b")
 
 
 def _hub_links(buckets: DataFrame, shingle_sets: Callable[[DataFrame], DataFrame], threshold: float, job: str) -> tuple[DataFrame, ...]:
@@ -82,7 +82,9 @@ def _hub_links(buckets: DataFrame, shingle_sets: Callable[[DataFrame], DataFrame
         found = components(links, job)
         rest = _outside_largest(_open_buckets(live, found))
         peers = rest.groupBy("bucket").agg(F.min_by("id", F.xxhash64("id", F.lit(turn))).alias("peer"))
-        others = rest.join(peers, "bucket").select("id", F.explode(F.array("hub", "peer")).alias("other")).where("id <> other")
+        # One hub and one peer for each id, from whichever of its buckets.
+        chosen = rest.join(peers, "bucket").groupBy("id").agg(F.min("hub").alias("hub"), F.min_by("peer", F.xxhash64("peer", F.lit(turn))).alias("peer"))
+        others = chosen.select("id", F.explode(F.array("hub", "peer")).alias("other")).where("id <> other")
         pairs = others.select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct()
         more = saved(similar_pairs(pairs, sets, threshold), job)
         links, before = links.unionByName(more), links.count()
@@ -101,19 +103,20 @@ def hub_components(buckets: DataFrame, shingle_sets: Callable[[DataFrame], DataF
 
 
 def all_components(buckets: DataFrame, shingle_sets: Callable[[DataFrame], DataFrame], threshold: float, job: str) -> DataFrame:
-    """As ``hub_components``, with all links between members of one bucket."""
+    """As ``hub_components``, with all links between members of one bucket.
+
+    ``shingle_sets`` also returns ``parity``, each item's parity sketch as an
+    array of ``PARITY_WORDS`` longs.
+    """
     live, sets, links, found = _hub_links(buckets, shingle_sets, threshold, job)
-    open_members = saved(_open_buckets(live, found), job)
-    typical = saved(_shared_counts(open_members.select("id").distinct(), sets), job)
-    members = open_members.join(typical, "id").where(F.col("shared") >= threshold * F.col("n"))
-    centre = members.groupBy("bucket").agg(
-        F.max(F.struct((F.col("shared") / F.col("n")).alias("share"), (-F.col("id")).alias("order"), "id", "component", "n", "shared")).alias("c"))
-    first = _bounded_pairs(members, centre.select("bucket", "c.*"), threshold)
-    links = links.unionByName(saved(similar_pairs(first, sets, threshold), job))
-    found = components(links, job)
-
-    members = saved(_open_buckets(members.select("bucket", "id"), found).join(typical, "id"), job)
-    last = saved(similar_pairs(_bounded_pairs(members, _outside_largest(members), threshold), sets, threshold), job)
+    sketches = sets.select("id", F.size("shingles").alias("n"), "parity")
+    members = saved(_open_buckets(live, found).join(sketches, "id"), job)
+    m, c = members.alias("m"), _outside_largest(members).alias("c")
+    differ = sum(F.bit_count(F.get("m.parity", F.lit(i)).bitwiseXOR(F.get("c.parity", F.lit(i)))) for i in range(PARITY_WORDS))
+    could = differ * (1 + threshold) <= (F.col("m.n") + F.col("c.n")) * (1 - threshold) + 1e-6
+    joined = m.join(c, (F.col("m.bucket") == F.col("c.bucket")) & (F.col("m.component") != F.col("c.component")) & could)
+    pairs = joined.select(F.greatest("m.id", "c.id").alias("a"), F.least("m.id", "c.id").alias("b")).distinct()
+    last = saved(similar_pairs(pairs, sets, threshold), job)
     return components(links.unionByName(last), job) if last.head(1) else found
 
 
@@ -129,21 +132,3 @@ def _outside_largest(members: DataFrame) -> DataFrame:
     sizes = members.groupBy("bucket", "component").count()
     largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "component")).alias("most")).select("bucket", F.col("most.component").alias("hub"))
     return members.join(largest, "bucket").where("component <> hub")
-
-
-def _shared_counts(ids: DataFrame, sets: DataFrame) -> DataFrame:
-    """Per id its number of shingles ``n`` and how many of them another of the ids has too."""
-    own = sets.join(ids, "id")
-    single = (own.select("id", F.explode("shingles").alias("s")).groupBy("s").agg(F.min("id").alias("id"), F.count("*").alias("k"))
-              .where("k = 1").groupBy("id").agg(F.count("*").alias("alone")))
-    return (own.select("id", F.size("shingles").alias("n")).join(single, "id", "left")
-            .select("id", "n", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("shared")))
-
-
-def _bounded_pairs(members: DataFrame, centres: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of a centre and a member of another component that could reach the threshold."""
-    m, c = members.alias("m"), centres.alias("c")
-    most = F.least("m.shared", "c.shared")
-    could = most >= threshold * (F.col("m.n") + F.col("c.n") - most)
-    joined = m.join(c, (F.col("m.bucket") == F.col("c.bucket")) & (F.col("m.component") != F.col("c.component")) & could)
-    return joined.select(F.greatest("m.id", "c.id").alias("a"), F.least("m.id", "c.id").alias("b")).distinct()

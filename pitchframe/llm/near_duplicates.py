@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.llm.batches import map_batches
-from pitchframe.llm.linking import all_components
+from pitchframe.llm.linking import PARITY_WORDS, all_components
 from pitchframe.llm.storage import saved
 
 WORDS = 5
@@ -36,6 +36,12 @@ def shingle_hashes(text: str | None) -> np.ndarray:
     return total
 
 
+def parity_sketch(hashes: np.ndarray) -> np.ndarray:
+    """Bit i tells whether an odd number of the distinct hashes leave i."""
+    bits = 64 * PARITY_WORDS
+    return np.packbits(np.bincount(hashes % np.uint32(bits), minlength=bits).astype(np.uint8) & 1).view(np.int64)
+
+
 class DartSketch:
     """Weighted MinHash signatures of ``size`` coordinates.
 
@@ -136,7 +142,11 @@ def near_duplicate_classes(
         return lambda texts: [[band_keys(sketch, bands, t) for t in texts]]
 
     def sets():
-        return lambda texts: [[np.unique(shingle_hashes(t).astype(np.uint32)).view(np.int32) for t in texts]]
+        def compared(texts):
+            found = [np.unique(shingle_hashes(t).astype(np.uint32)) for t in texts]
+            return [[f.view(np.int32) for f in found], [parity_sketch(f) for f in found]]
+
+        return compared
 
     texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
     copy = F.coalesce(F.md5("text"), F.concat(F.lit("null "), F.col("id").cast("string")))
@@ -145,7 +155,7 @@ def near_duplicate_classes(
     firsts = saved(distinct, "near-duplicates")
     buckets = sketched.join(firsts.select("id"), "id").select(F.explode("keys").alias("bucket"), "id")
     found = all_components(
-        buckets, lambda ids: map_batches(texts.join(ids, "id"), "text", sets, "shingles array<int>"), threshold, "near-duplicates")
+        buckets, lambda ids: map_batches(texts.join(ids, "id"), "text", sets, "shingles array<int>, parity array<long>"), threshold, "near-duplicates")
     classes = firsts.join(found, "id", "left").select("copy", F.coalesce("component", "id").alias("class"), "copies")
     return sketched.select("id", "copy").join(classes, "copy").select(F.col("id").alias("doc"), "class", "copies")
 
