@@ -132,3 +132,15 @@ def mean_logloss_term(p_actual: str | Column) -> Column:
     """-ln(clip(p, 1e-15, 1)) for a non-null probability."""
     p = col_of(p_actual)
     return -F.ln(F.least(F.greatest(p, F.lit(1e-15)), F.lit(1.0)))
+
+
+def is_json_value(text: Column) -> Column:
+    """True if the whole text is one JSON value with nothing behind it.
+
+    The JSON parser ignores what follows a complete value, so the text is put
+    inside an array and inside an object.  No trailing text fits both: after a
+    comma the array takes only values, the object only named fields.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    held = F.try_parse_json(F.concat(F.lit('{"b":'), text, F.lit("}")))
+    return listed.isNotNull() & held.isNotNull()

@@ -19,6 +19,8 @@ the remaining tie-break columns.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -86,7 +88,10 @@ def prefix_aggregate(
                F.col(f"_d_{name}")).over(across).alias(f"_b_{name}")
           for name, (kind, _) in measures.items()],
     )
-    joined = with_within.join(day_before, [*keys, *buckets], "inner")
+    # A null key is a key of its own, as in the windows above.
+    renamed = day_before.select(*[F.col(c).alias(f"_k_{c}") if c in (*keys, *buckets) else F.col(c) for c in day_before.columns])
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in (*keys, *buckets)])
+    joined = with_within.join(renamed, same, "inner")
     out = joined.select(
         *[F.col(c) for c in df.columns],
         *[_combine(kind, F.col(f"_w_{name}"), F.col(f"_b_{name}")).alias(name)

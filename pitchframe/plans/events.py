@@ -20,7 +20,7 @@ from pitchframe.operators.ordered import prefix_aggregate, trailing_frame
 from pitchframe.operators.teams import record_order, running_counters, team_records
 from pitchframe.schemas import AVERAGE, COUNTERS, MATCHES_COLUMNS, MAXIMUM, PINNACLE
 from pitchframe.sources import match_log
-from pitchframe.sources.tables import read_table
+from pitchframe.sources.tables import read_table, run_folder
 
 POS = ["log_partition", "log_offset"]
 REC_KEY = ["log_partition", "log_offset", "is_home"]
@@ -275,6 +275,21 @@ def cumulative_team_stats(spark: SparkSession, folder: str) -> DataFrame:
     return cumulative_stats_job(_events(spark, folder))
 
 
+def team_stats_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the offline store's team_stats and matches tables from the log; returns team_stats.
+
+    The file listing at the start bounds the read.  Events are decoded once
+    into a table that feeds both outputs.  Each run writes a new version, so
+    readers of an earlier one are not disturbed, and a rerun gives equal rows.
+    """
+    out = run_folder(spark, "team_stats_backfill")
+    _events(spark, folder).write.parquet(f"{out}/events")
+    events = spark.read.parquet(f"{out}/events")
+    cumulative_stats_job(events).select("team_name", *COUNTERS, "event_timestamp").write.parquet(f"{out}/team_stats")
+    matches_job(events).drop(*POS).write.parquet(f"{out}/matches")
+    return spark.read.parquet(f"{out}/team_stats")
+
+
 def season_reset_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Running counters that restart each season."""
     return season_reset_job(_events(spark, folder))

@@ -5,11 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pitchframe.plans import modeling
 from pitchframe.schemas import COUNTERS
-from pitchframe.sources.tables import read_table, run_folder
+from pitchframe.sources.tables import read_table, run_folder, stream_location
 from pitchframe.streaming import team_stats as ST
 
 SNAPSHOT_COLUMNS = ["log_partition", "log_offset", "is_home", "team_name", *COUNTERS, "event_timestamp"]
@@ -27,31 +26,21 @@ def counter_snapshots(spark: SparkSession, log_folder: str, glob: str | None = N
     if stop_every is None:
         ST.run_counter_stream(spark, log_folder, table, ckpt, glob, max_files)
     else:
-        for _ in range(100_000):
-            before = _rows_written(spark, table)
-            ST.run_counter_stream(spark, log_folder, table, ckpt, glob, max_files, max_batches=stop_every)
-            if _rows_written(spark, table) == before:
-                break
+        while not ST.run_counter_stream(spark, log_folder, table, ckpt, glob, max_files, max_batches=stop_every):
+            pass
     return spark.read.parquet(table).select(*SNAPSHOT_COLUMNS)
 
 
-def _rows_written(spark: SparkSession, table: str) -> int:
-    try:
-        return spark.read.parquet(table).count()
-    except Exception:  # nothing committed yet
-        return -1
-
-
 def stream_team_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming per-team counters over the match log, one snapshot per record."""
-    return counter_snapshots(spark, folder, glob="match_log.parquet")
+    return counter_snapshots(spark, *stream_location(spark, folder, "match_log"))
 
 
 def stream_online_features(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming counters pushed to the offline history and online snapshot; the final snapshot."""
     out = run_folder(spark, "stream_online_features")
-    latest = ST.run_online_stream(spark, folder, os.path.join(out, "store"), os.path.join(out, "checkpoint"),
-                                  glob="match_log.parquet")
+    source, glob = stream_location(spark, folder, "match_log")
+    latest = ST.run_online_stream(spark, source, os.path.join(out, "store"), os.path.join(out, "checkpoint"), glob=glob)
     return spark.read.parquet(latest).select("team_name", *COUNTERS, "event_timestamp")
 
 
@@ -59,19 +48,14 @@ def stream_match_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Score match requests read as a stream; scored rows are appended to a results table."""
     model = modeling.match_model(spark, folder)
     online = read_table(spark, folder, "online_store_rows")
-    requests = (
-        spark.readStream.schema(read_table(spark, folder, "score_requests").schema)
-        .option("pathGlobFilter", "score_requests.parquet").parquet(folder)
-    )
+    source, glob = stream_location(spark, folder, "score_requests")
+    reader = spark.readStream.schema(read_table(spark, folder, "score_requests").schema)
+    requests = (reader.option("pathGlobFilter", glob) if glob else reader).parquet(source)
     scored = modeling.score_match_requests(requests, online, model).select(
-        "request_id", "status", "missing", F.to_json("probabilities").alias("probabilities_json"), "prediction"
+        "request_id", "status", "missing", "probabilities", "prediction"
     )
     out = run_folder(spark, "stream_match_scoring")
     q = (scored.writeStream.format("parquet").option("path", os.path.join(out, "results"))
          .option("checkpointLocation", os.path.join(out, "checkpoint")).trigger(availableNow=True).start())
     q.awaitTermination()
-    res = spark.read.parquet(os.path.join(out, "results"))
-    return res.select(
-        "request_id", "status", "missing",
-        F.from_json("probabilities_json", "map<string,double>").alias("probabilities"), "prediction",
-    )
+    return spark.read.parquet(os.path.join(out, "results"))

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from pitchframe.schemas import CSV_HEADER
 
-# One field and the separator before it: a quoted field (doubled quotes
-# inside) or an unquoted run without commas.  Possessive quantifiers keep the
-# match linear in the line length.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*+"|[^,]*+)'
+# One field after its comma: a quoted field (doubled quotes inside) or an
+# unquoted run without commas.  Possessive quantifiers keep the match linear in
+# the line length.
+_FIELD = r',("(?:[^"]|"")*+"|[^,]*+)'
 
 
 def read_export_folder(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
@@ -40,8 +40,12 @@ def read_export_folder(spark: SparkSession, folder: str, pattern: str = "*.csv")
 
 
 def split_fields(line):
-    """RFC 4180 fields of one line, quotes removed."""
-    parts = F.regexp_extract_all(line, F.lit(_FIELD), 1)
+    """RFC 4180 fields of one line, quotes removed.
+
+    A comma is put before the line, so that each field has exactly one and an
+    empty first field counts.
+    """
+    parts = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
     return F.transform(
         parts,
         lambda p: F.when(

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchframe.functions.columns import utc_midnight
+from pitchframe.functions.columns import is_json_value, utc_midnight
 from pitchframe.schemas import DECODED_COLUMNS, EVENT_FIELDS
 
 _ALLOWED_KEYS = [j for j, _, _ in EVENT_FIELDS]
@@ -33,7 +33,7 @@ def decode_messages(log: DataFrame) -> DataFrame:
     """
     keep = ["log_partition", "log_offset", "log_time", "msg_key", "msg_value"]
     raw = F.col("msg_value")
-    parsed = log.select(*keep, F.try_parse_json(raw).alias("_v"))
+    parsed = log.select(*keep, F.when(is_json_value(raw), F.try_parse_json(raw)).alias("_v"))
     fields = parsed.select(
         *keep,
         F.col("_v").isNull().alias("_unparsed"),
@@ -119,13 +119,6 @@ def decode_rejects(log: DataFrame) -> DataFrame:
     )
 
 
-def write_quarantine(log: DataFrame, path: str) -> DataFrame:
-    """Write rejected messages as their own Parquet table and return it."""
-    rejects = decode_rejects(log)
-    rejects.write.mode("overwrite").parquet(path)
-    return rejects.sparkSession.read.parquet(path)
-
-
 def read_log(spark, location: str, fmt: str = "parquet", **options: str) -> DataFrame:
     """Bounded read of the match topic: every message present when the job starts.
 

@@ -22,6 +22,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
+def stream_location(spark: SparkSession, folder: str, name: str) -> tuple[str, str | None]:
+    """Folder and file-name filter with which a stream reads ``<folder>/<name>.parquet``.
+
+    A table of part files is a folder that can be read as it is.  Streams do
+    not take the path of a single file, so that is picked out of its folder.
+    """
+    files = read_table(spark, folder, name).inputFiles()
+    single = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
+    return (folder, f"{name}.parquet") if single else (os.path.join(folder, f"{name}.parquet"), None)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Folder shared by all executors for checkpoints, tables and models.
 

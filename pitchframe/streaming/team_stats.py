@@ -98,13 +98,14 @@ def team_snapshots(log_stream: DataFrame) -> DataFrame:
 
 def run_counter_stream(spark: SparkSession, log_folder: str, output: str, checkpoint: str,
                        glob: str | None = None, max_files: int | None = None,
-                       available_now: bool = True, max_batches: int | None = None) -> None:
+                       available_now: bool = True, max_batches: int | None = None) -> bool:
     """Run the counter job into a Parquet table.
 
     ``available_now`` processes what is present and stops; otherwise the
     query triggers every 10 seconds (its checkpoint interval).  With
     ``max_batches`` the query is stopped after that many completed
-    micro-batches, to be resumed later from the same checkpoint.
+    micro-batches, to be resumed later from the same checkpoint.  Returns
+    True if the query ended by itself, having read all there was.
     """
     snaps = team_snapshots(read_log_stream(spark, log_folder, glob, max_files))
     writer = snaps.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
@@ -112,13 +113,15 @@ def run_counter_stream(spark: SparkSession, log_folder: str, output: str, checkp
     q = writer.outputMode("append").start()
     try:
         if max_batches is None:
-            q.awaitTermination() if available_now else q.processAllAvailable()
-        else:
-            done = 0
-            while q.isActive and done < max_batches:
-                q.awaitTermination(1)
-                prog = q.recentProgress
-                done = len([p for p in prog if p.get("numInputRows", 0) > 0])
+            if available_now:
+                q.awaitTermination()
+                return True
+            q.processAllAvailable()
+            return False
+        while not q.awaitTermination(1):
+            if sum(p.numInputRows > 0 for p in q.recentProgress) >= max_batches:
+                return False
+        return True
     finally:
         if q.isActive:
             q.stop()
