@@ -15,7 +15,7 @@ from pitchframe.sources.tables import ship_package
 class WordCache(dict):
     """Remembers ``work(word)``; starts afresh between texts once it holds ``most`` words."""
 
-    def __init__(self, work: Callable, most: int = 600_000):
+    def __init__(self, work: Callable, most: int = 400_000):
         super().__init__()
         self.work, self.most = work, most
 

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import base64
-from array import array
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import regex
 from pyspark.sql import DataFrame
 
@@ -26,7 +26,7 @@ class BytePairCodec:
     """
 
     def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
-        self.tokens = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, rank_file.splitlines())}
+        self.tokens = _tokens(rank_file)
         self.ranks = {token: rank for rank, token in self.tokens.items()}
         self.words = regex.compile(pattern)
         self.places = ahocorasick.Automaton()
@@ -81,12 +81,15 @@ class BytePairCodec:
         """Token ids of a whole text as little-endian unsigned 32-bit integers."""
         return b"".join(map(self.known.bounded().__getitem__, self.words.findall(text)))
 
-    def decode(self, ids: bytes) -> bytes:
-        """The bytes that the token ids stand for."""
-        numbers = array("I", ids)
-        if numbers.itemsize != 4 or array("H", [1]).tobytes() != b"\x01\x00":
-            numbers = [int.from_bytes(ids[i : i + 4], "little") for i in range(0, len(ids), 4)]
-        return b"".join(map(self.tokens.__getitem__, numbers))
+
+def decode(ids: bytes, tokens: dict[int, bytes]) -> bytes:
+    """The bytes that packed token ids stand for."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
+@lru_cache(2)
+def _tokens(rank_file: bytes) -> dict[int, bytes]:
+    return {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, rank_file.splitlines())}
 
 
 @lru_cache(2)
@@ -120,4 +123,4 @@ def encode_texts(docs: DataFrame, ranks: bytes, text_col: str = "text") -> DataF
 
 def decode_ids(encoded: DataFrame, ranks: bytes, ids_col: str = "ids") -> DataFrame:
     """Replace packed token ids by ``decoded``, the UTF-8 bytes of the text."""
-    return map_values(encoded, ids_col, lambda: lambda ids: (_codec(ranks).decode(ids or b""),), "decoded binary")
+    return map_values(encoded, ids_col, lambda: lambda ids: (decode(ids or b"", _tokens(ranks)),), "decoded binary")
