@@ -28,11 +28,15 @@ def _anchored_shingles(line: str) -> Column:
 def _all_shingles(lines: DataFrame) -> DataFrame:
     """(id, shingles): hashes of all distinct character shingles of each line.
 
-    UTF-16 bytes make a shingle a slice at a known offset, whatever the line's length.
+    UTF-16 bytes make a shingle a slice at a known offset, whatever the line's
+    length.  The outer function holds these bytes, which would otherwise be
+    copied from the row for each shingle.
     """
-    last = F.greatest(F.lit(0), (F.length("b") / 2).cast("int") - SHINGLE)
-    hashes = F.transform(F.sequence(F.lit(0), last), lambda i: F.hash(F.substring("b", 2 * i + 1, F.lit(2 * SHINGLE))))
-    return lines.select("id", F.encode("line", "UTF-16BE").alias("b")).select("id", F.array_distinct(hashes).alias("shingles"))
+    def hashes(b: Column) -> Column:
+        last = F.greatest(F.lit(0), (F.length(b) / 2).cast("int") - SHINGLE)
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.hash(F.substring(b, 2 * i + 1, F.lit(2 * SHINGLE))))
+
+    return lines.select("id", F.array_distinct(F.transform(F.array(F.encode("line", "UTF-16BE")), hashes)[0]).alias("shingles"))
 
 
 def line_components(lines: DataFrame, threshold: float = 0.8, bands: int = 6, rows: int = 4, seed: int = 7) -> DataFrame:

@@ -68,7 +68,8 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFr
     shared = F.size(F.array_intersect("x", "y"))
     total = F.size("x") + F.size("y")
     fits = F.least(F.size("x"), F.size("y")) >= threshold * F.greatest(F.size("x"), F.size("y"))
-    return both.where(fits & (shared >= threshold * (total - shared) - 1e-9)).select("a", "b")
+    # ``shared`` stands once, as a join condition computes each mention anew.
+    return both.where(fits & (shared * (1 + threshold) >= threshold * total - 1e-9)).select("a", "b")
 
 
 def _hub_links(buckets: DataFrame, shingle_sets: Callable[[DataFrame], DataFrame], threshold: float, job: str) -> tuple[DataFrame, ...]:
