@@ -37,20 +37,37 @@ class BytePairCodec:
             self.shorter[rank] = next((r for r in prefixes if r is not None), None)
         self.places.make_automaton()
         self.known = WordCache(lambda word: b"".join(i.to_bytes(4, "little") for i in self.word_ids(word.encode())))
-        self.apart = lru_cache(1_000_000)(self._stay_apart)
+        self.halves = lru_cache(None)(self._halves)
+        self.apart = lru_cache(300_000)(self._stay_apart)
 
-    def _merged(self, data: bytes) -> list[bytes]:
+    def _halves(self, token: int) -> tuple[int, int] | None:
+        """The two tokens whose merge makes this one; None for a single byte."""
+        data = self.tokens[token]
         parts = [data[i : i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            rank, i = min((self.ranks.get(a + b, len(self.ranks) + 256), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if parts[i] + parts[i + 1] not in self.ranks:
-                break
+        while len(parts) > 2:
+            _, i = min((self.ranks.get(a + b, len(self.ranks) + 256), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
-        return parts
+        return (self.ranks[parts[0]], self.ranks[parts[1]]) if len(parts) == 2 else None
 
     def _stay_apart(self, left: int, right: int) -> bool:
-        pair = [self.tokens[left], self.tokens[right]]
-        return self._merged(b"".join(pair)) == pair
+        """Whether merging the bytes of both tokens gives these two tokens.
+
+        Undoes the merges beside the seam, latest first.  The tokens would not
+        have formed if a pair at the seam could merge before the merge undone
+        last; of equal ranks the leftmost goes first.
+        """
+        tokens, ranks, halves = self.tokens, self.ranks, self.halves
+        before = len(ranks) + 256
+        while True:
+            if ranks.get(tokens[left] + tokens[right], before) < before:
+                return False
+            inner, outer = halves(left), halves(right)
+            if inner and (left > right or not outer):
+                before, left = left, inner[1]
+            elif outer:
+                before, right = right + 1, outer[0]
+            else:
+                return True
 
     def word_ids(self, word: bytes) -> list[int]:
         """Token ids of one match of the split pattern."""
