@@ -71,18 +71,25 @@ class BoostedModel:
         self.classes = classes
         self.spec = spec
         self.binary = binary
+        self.path: str | None = None  # where it was last saved to or loaded from
 
     # -- training
     @classmethod
     def fit(cls, train: DataFrame, features: list[str], label: str, classes: list[str] | None,
             spec: BoostSpec) -> "BoostedModel":
-        """Fit on ``train``; ``classes`` None means a 0/1 label and one model."""
-        rows = train.where(F.col(label).isNotNull())
+        """Fit on ``train``; ``classes`` None means a 0/1 label and one model.
+
+        Rows are dealt out and ordered by their own values, so that seeded row
+        sampling picks the same rows however the input was ordered.
+        """
+        values = [F.col(c).cast("double").alias(c) for c in features]
+        rows = train.where(F.col(label).isNotNull()).select(*values, label).persist()
         n = rows.count()
         # tree fitting runs several small jobs per tree: size partitions by
         # rows so small sets use few tasks and large sets stay distributed
         parts = max(1, -(-n // ROWS_PER_PARTITION))
-        data = assemble(rows, features).repartition(parts).persist()
+        dealt = rows.repartition(parts, F.xxhash64(*features, label)).sortWithinPartitions(*features, label)
+        data = assemble(dealt, features).persist()
         try:
             if classes is None:
                 m = _fit_binary(data.withColumn("_y", F.col(label).cast("double")), "_y", spec)
@@ -96,6 +103,7 @@ class BoostedModel:
             return cls(models, features, list(classes), spec, binary=False)
         finally:
             data.unpersist()
+            rows.unpersist()
 
     # -- scoring
     def margins(self, df: DataFrame) -> DataFrame:
@@ -131,6 +139,7 @@ class BoostedModel:
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(
             os.path.join(path, "metadata")
         )
+        self.path = path
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "BoostedModel":
@@ -138,7 +147,9 @@ class BoostedModel:
         models = {
             c: GBTClassificationModel.load(os.path.join(path, f"class_{i}")) for i, c in enumerate(meta["classes"])
         }
-        return cls(models, meta["features"], meta["classes"], BoostSpec(**meta["spec"]), meta["binary"])
+        model = cls(models, meta["features"], meta["classes"], BoostSpec(**meta["spec"]), meta["binary"])
+        model.path = path
+        return model
 
     # -- structure
     def node_table(self, spark: SparkSession, path: str) -> DataFrame:

@@ -1,43 +1,57 @@
 """Model folder of the shared workspace: train once, score many times.
 
-A model is stored under a path derived from its name, its training
-parameters and the input folder, so scoring, explanation and reporting jobs
-load the model the training job wrote for the same inputs.  Training jobs
-always fit afresh and overwrite their folder.
+A model is stored under its name, its training parameters and a fingerprint
+of the files it was trained on, so scoring, explanation and reporting jobs
+load the model that was trained on the same data, and new data gets a new
+model.  Each training run writes a folder of its own and is listed only once
+it is complete; readers take the latest one listed.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from pitchframe.models.boosting import BoostedModel, BoostSpec
 from pitchframe.sources.tables import shared_folder
 
 
-def model_path(spark: SparkSession, name: str, inputs: str, spec: BoostSpec) -> str:
-    key = hashlib.sha256(f"{os.path.abspath(inputs)}|{spec}".encode()).hexdigest()[:16]
+def data_fingerprint(spark: SparkSession, folder: str, tables: tuple[str, ...]) -> str:
+    """Changes whenever a file of the tables is added, removed or rewritten; reads no file contents."""
+    parts = []
+    for table in tables:
+        files = spark.read.format("binaryFile").load(os.path.join(folder, f"{table}.parquet"))
+        each = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+        parts.append(files.agg(F.count("*"), F.sum(each)).first())
+    return str([tuple(map(str, p)) for p in parts])
+
+
+def model_path(spark: SparkSession, name: str, folder: str, tables: tuple[str, ...], spec: BoostSpec) -> str:
+    key = hashlib.sha256(f"{data_fingerprint(spark, folder, tables)}|{spec}".encode()).hexdigest()[:16]
     return os.path.join(shared_folder(spark), "pitchframe", "models", name, key)
 
 
-def _complete(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "metadata", "_SUCCESS"))
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+def _listed(spark: SparkSession, path: str) -> bool:
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(path, "versions", "_SUCCESS"))
+    return bool(marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker))
 
 
 def train_and_store(spark: SparkSession, path: str, train: Callable[[], BoostedModel]) -> BoostedModel:
-    model = train()
-    model.save(path, spark)
+    model, version = train(), uuid.uuid4().hex
+    model.save(os.path.join(path, version), spark)
+    row = spark.range(1).select(F.current_timestamp().alias("stored_at"), F.lit(version).alias("version"))
+    row.coalesce(1).write.mode("append").parquet(os.path.join(path, "versions"))
     return model
 
 
 def stored_or_train(spark: SparkSession, path: str, train: Callable[[], BoostedModel]) -> BoostedModel:
-    """Load the model at ``path`` if a complete one exists, else train and store it."""
-    if _complete(spark, path):
-        return BoostedModel.load(spark, path)
-    return train_and_store(spark, path, train)
+    """Load the latest complete model under ``path`` if there is one, else train and store it."""
+    if not _listed(spark, path):
+        return train_and_store(spark, path, train)
+    latest = spark.read.parquet(os.path.join(path, "versions")).agg(F.max_by("version", "stored_at")).first()[0]
+    return BoostedModel.load(spark, os.path.join(path, latest))

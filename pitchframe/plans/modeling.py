@@ -38,7 +38,7 @@ def fit_high_performer(rows: DataFrame) -> BoostedModel:
 
 
 def high_performer_model(spark: SparkSession, folder: str, refit: bool = False) -> BoostedModel:
-    path = model_path(spark, "high_performer", folder, HIGH_PERFORMER_SPEC)
+    path = model_path(spark, "high_performer", folder, ("feature_push_log",), HIGH_PERFORMER_SPEC)
     rows = high_performer_rows(read_table(spark, folder, "feature_push_log"))
     fn = train_and_store if refit else stored_or_train
     return fn(spark, path, lambda: fit_high_performer(rows))
@@ -75,7 +75,7 @@ def match_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def match_model(spark: SparkSession, folder: str, refit: bool = False) -> BoostedModel:
-    path = model_path(spark, "match_result", folder, MATCH_RESULT_SPEC)
+    path = model_path(spark, "match_result", folder, ("match_log", "feature_push_log"), MATCH_RESULT_SPEC)
     fn = train_and_store if refit else stored_or_train
 
     def fit():
@@ -127,16 +127,15 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _forest(spark: SparkSession, model: BoostedModel, path: str):
-    nodes = model.node_table(spark, path).collect()  # model structure: rounds x nodes, not data
+def _forest(spark: SparkSession, model: BoostedModel):
+    nodes = model.node_table(spark, model.path).collect()  # model structure: rounds x nodes, not data
     return build_forest([r.asDict() for r in nodes])
 
 
 def tree_dump(spark: SparkSession, folder: str) -> DataFrame:
     """Every node of every tree of the match model."""
     model = match_model(spark, folder)
-    path = model_path(spark, "match_result", folder, MATCH_RESULT_SPEC)
-    nodes = model.node_table(spark, path)
+    nodes = model.node_table(spark, model.path)
     names = F.array(*[F.lit(c) for c in model.features])
     return nodes.withColumn("feature", F.when(F.col("feature_index").isNotNull(), F.element_at(names, F.col("feature_index") + 1)))
 
@@ -169,7 +168,7 @@ def _feature_matrix(pdf: pd.DataFrame, features: list[str]) -> np.ndarray:
 def training_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Mean log-loss of the train and test rows after each boosting round."""
     model = match_model(spark, folder)
-    forest = _forest(spark, model, model_path(spark, "match_result", folder, MATCH_RESULT_SPEC))
+    forest = _forest(spark, model)
     features, classes = model.features, model.classes
     rows = match_rows(spark, folder).select("split", "label", *features)
 
@@ -204,7 +203,7 @@ def _explained(spark: SparkSession, folder: str) -> DataFrame:
 def shap_values(spark: SparkSession, folder: str) -> DataFrame:
     """TreeSHAP contribution of each feature to each class margin, per explained match."""
     model = match_model(spark, folder)
-    forest = _forest(spark, model, model_path(spark, "match_result", folder, MATCH_RESULT_SPEC))
+    forest = _forest(spark, model)
     features, classes = model.features, model.classes
     rows = _explained(spark, folder).select(*POS, *features)
 
@@ -294,7 +293,7 @@ def form_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def form_model(spark: SparkSession, folder: str, refit: bool = False) -> BoostedModel:
-    path = model_path(spark, "form", folder, FORM_SPEC)
+    path = model_path(spark, "form", folder, ("match_file_lines",), FORM_SPEC)
     fn = train_and_store if refit else stored_or_train
 
     def fit():

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from pitchframe.models.boosting import BoostedModel, BoostSpec
+from pitchframe.models.registry import model_path, stored_or_train
 from pitchframe.models.trees import Tree, build_forest, forest_shap, staged_margins, tree_shap
 from pitchframe.plans import features as FE
 from pitchframe.plans.events import _events, matches_job
@@ -84,3 +85,30 @@ def test_binary_model_scores(spark):
     m = BoostedModel.fit(df, ["a", "b"], "y", None, TINY)
     s = m.predict_proba(df).select("score").toPandas()["score"]
     assert ((s >= 0) & (s <= 1)).all()
+
+
+def test_refit_on_reordered_rows_gives_the_same_model(spark):
+    spec = BoostSpec(max_depth=3, step_size=0.3, rounds=4, subsample=0.6)
+    values = [(float(i * 37 % 101), float(i % 7), "HDA"[(i * i + i // 9) % 3]) for i in range(300)]
+    probe = spark.createDataFrame(values[:60], "a double, b double, y string").coalesce(1)
+    found = []
+    for rows in (values, values[::-1], values[150:] + values[:150]):
+        model = BoostedModel.fit(spark.createDataFrame(rows, "a double, b double, y string"), ["a", "b"], "y", ["H", "D", "A"], spec)
+        found.append([tuple(r) for r in model.predict_proba(probe).select("p_h", "p_d", "p_a").collect()])
+    assert found[0] == found[1] == found[2]
+
+
+def test_new_data_gets_a_new_model(spark, tmp_path):
+    table = str(tmp_path / "scores.parquet")
+
+    def model(rows):
+        df = spark.createDataFrame(rows, "a double, y int")
+        path = model_path(spark, "test", str(tmp_path), ("scores",), TINY)
+        return stored_or_train(spark, path, lambda: BoostedModel.fit(df, ["a"], "y", None, TINY)).path
+
+    rows = [(float(i), int(i > 20)) for i in range(40)]
+    spark.createDataFrame(rows, "a double, y int").write.parquet(table)
+    first = model(rows)
+    assert model(rows) == first
+    spark.createDataFrame(rows, "a double, y int").write.mode("append").parquet(table)
+    assert model(rows + rows) != first
