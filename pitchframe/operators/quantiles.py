@@ -2,9 +2,10 @@
 
 ``exact_summary`` finds exact interpolated quantiles without collecting a
 group's values: values are first counted per distinct value (a map-side
-reduced aggregate, so a repeated value collapses to one row), cumulative
-counts give each distinct value its rank range, and the order statistics
-at ``q * (n - 1)`` are picked with conditional aggregates.
+reduced aggregate, so a repeated value collapses to one row).  Approximate
+quantiles just below and above each wanted one cut a group into ranges;
+exact counts per range tell which of them hold the order statistics at
+``q * (n - 1)``, and only the values of those thin ranges are ranked.
 ``approx_quantiles`` uses Spark's mergeable quantile sketch.
 """
 
@@ -16,6 +17,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+MARGIN = 0.001  # share of a group's values on each side of a wanted quantile that its range holds
+
+
 def _covers(rank):
     return (F.col("_lo") <= rank) & (rank < F.col("_hi"))
 
@@ -27,17 +31,29 @@ def exact_summary(df: DataFrame, group: str, value: str, qs: Sequence[float]) ->
     Null values are ignored.
     """
     vals = df.where(F.col(value).isNotNull())
+    cuts = [min(1.0, max(0.0, q + side)) for q in qs for side in (-MARGIN, MARGIN)]
     stats = vals.groupBy(group).agg(
         F.count(value).alias("count"),
         F.avg(value).alias("mean"),
         F.stddev_samp(value).alias("std"),
         F.min(value).alias("min"),
         F.max(value).alias("max"),
+        F.percentile_approx(value, cuts, 10_000).alias("_cuts"),
     )
     counts = vals.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counts.withColumn("_hi", F.sum("_c").over(w)).withColumn("_lo", F.col("_hi") - F.col("_c"))
-    ranked = ranked.join(stats.select(group, "count"), group)
+    above = sum((F.col(value) > F.col("_cuts")[i]).cast("int") for i in range(len(cuts)))
+    ranged = counts.join(stats.select(group, "count", "_cuts"), group).withColumn("_range", above).drop("_cuts")
+    sizes = ranged.groupBy(group, "_range").agg(F.sum("_c").alias("_n"), F.first("count").alias("count"))
+    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)
+    sizes = sizes.withColumn("_hi", F.sum("_n").over(earlier)).withColumn("_lo", F.col("_hi") - F.col("_n"))
+    wanted = F.lit(False)
+    for q in qs:
+        pos = F.lit(float(q)) * (F.col("count") - F.lit(1))
+        wanted = wanted | _covers(F.floor(pos)) | _covers(F.ceil(pos))
+    held = sizes.where(wanted).select(group, "_range", F.col("_lo").alias("_before"))
+    w = Window.partitionBy(group, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = ranged.join(held, [group, "_range"]).withColumn("_hi", F.col("_before") + F.sum("_c").over(w))
+    ranked = ranked.withColumn("_lo", F.col("_hi") - F.col("_c"))
     picks = []
     for i, q in enumerate(qs):
         pos = F.lit(float(q)) * (F.col("count") - F.lit(1))
