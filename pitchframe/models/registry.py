@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from pitchframe.models.boosting import BoostedModel, BoostSpec
-from pitchframe.sources.tables import shared_folder
+from pitchframe.sources.tables import path_exists, shared_folder
 
 
 def data_fingerprint(spark: SparkSession, folder: str, tables: tuple[str, ...]) -> str:
@@ -36,11 +36,6 @@ def model_path(spark: SparkSession, name: str, folder: str, tables: tuple[str, .
     return os.path.join(shared_folder(spark), "pitchframe", "models", name, key)
 
 
-def _listed(spark: SparkSession, path: str) -> bool:
-    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(path, "versions", "_SUCCESS"))
-    return bool(marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker))
-
-
 def train_and_store(spark: SparkSession, path: str, train: Callable[[], BoostedModel]) -> BoostedModel:
     model, version = train(), uuid.uuid4().hex
     model.save(os.path.join(path, version), spark)
@@ -51,7 +46,7 @@ def train_and_store(spark: SparkSession, path: str, train: Callable[[], BoostedM
 
 def stored_or_train(spark: SparkSession, path: str, train: Callable[[], BoostedModel]) -> BoostedModel:
     """Load the latest complete model under ``path`` if there is one, else train and store it."""
-    if not _listed(spark, path):
+    if not path_exists(spark, os.path.join(path, "versions", "_SUCCESS")):
         return train_and_store(spark, path, train)
     latest = spark.read.parquet(os.path.join(path, "versions")).agg(F.max_by("version", "stored_at")).first()[0]
     return BoostedModel.load(spark, os.path.join(path, latest))

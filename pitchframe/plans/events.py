@@ -20,7 +20,7 @@ from pitchframe.operators.ordered import prefix_aggregate, trailing_frame
 from pitchframe.operators.teams import record_order, running_counters, team_records
 from pitchframe.schemas import AVERAGE, COUNTERS, MATCHES_COLUMNS, MAXIMUM, PINNACLE
 from pitchframe.sources import match_log
-from pitchframe.sources.tables import read_table, run_folder
+from pitchframe.sources.tables import read_table, run_folder, stored_table
 
 POS = ["log_partition", "log_offset"]
 REC_KEY = ["log_partition", "log_offset", "is_home"]
@@ -261,8 +261,8 @@ def event_decode(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages the decoder rejects, with position, key, value and a reason."""
-    return match_log.decode_rejects(read_table(spark, folder, "match_log"))
+    """Write the messages that the decoder rejects, with position and reason, to a quarantine table and return it."""
+    return stored_table(match_log.decode_rejects(read_table(spark, folder, "match_log")), "decode_rejects", "quarantine")
 
 
 def team_records_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -311,8 +311,8 @@ def late_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def matches_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The offline matches table rows, with their log position."""
-    return matches_job(_events(spark, folder))
+    """Write the offline matches table and return its rows, with their log position."""
+    return stored_table(matches_job(_events(spark, folder)), "matches_table", "matches")
 
 
 def labelled_matches(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from pitchframe.operators.teams import running_counters, split_sides
 from pitchframe.plans.events import with_row_index
 from pitchframe.schemas import AVERAGE, COUNTERS, EVENT_FIELDS, FORM_FEATURES, MAXIMUM, ODDS_COLUMNS, PINNACLE
 from pitchframe.sources.csv_lines import files_missing_columns, scan_lines
-from pitchframe.sources.tables import read_table
+from pitchframe.sources.tables import path_exists, read_table, run_folder, stored_table
 
 LINE_KEY = ["file_name", "line_no"]
 
@@ -78,12 +80,9 @@ def publish_to_log(messages: DataFrame, folder: str, partition: int = 0) -> None
     """
     spark = messages.sparkSession
     start = 0
-    try:
-        prev = spark.read.parquet(folder).where(F.col("log_partition") == partition)
-        last = prev.agg(F.max("log_offset")).first()[0]
-        start = 0 if last is None else int(last) + 1
-    except Exception:  # a new log folder
-        start = 0
+    if path_exists(spark, os.path.join(folder, "_SUCCESS")):
+        last = spark.read.parquet(folder).where(F.col("log_partition") == partition).agg(F.max("log_offset")).first()[0]
+        start = 0 if last is None else last + 1
     rows = messages.select(
         F.lit(partition).cast("int").alias("log_partition"),
         (F.col("seq") + F.lit(start)).cast("long").alias("log_offset"),
@@ -184,16 +183,6 @@ def import_stats_job(parsed: DataFrame) -> DataFrame:
     )
 
 
-def import_history(lines: DataFrame, out_folder: str) -> tuple[DataFrame, DataFrame]:
-    """Write the team_stats table from the exports; return (stats rows, rejected lines)."""
-    parsed, rejects = parse_matches_job(lines)
-    stats = import_stats_job(parsed)
-    stats.select("team_name", *COUNTERS, "event_timestamp").write.mode("overwrite").parquet(
-        f"{out_folder}/team_stats"
-    )
-    return stats, rejects
-
-
 def goals_per_season_job(parsed: DataFrame) -> DataFrame:
     valid = parsed.where(F.col("result").isin("H", "D", "A"))
     return valid.groupBy("season").agg(
@@ -263,8 +252,10 @@ def parse_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_to_event_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The exports as keyed JSON match messages in publish order."""
-    return event_messages_job(_parsed(spark, folder))
+    """Publish the exports as keyed JSON match messages to a new log; returns them with their offsets."""
+    log = os.path.join(run_folder(spark, "csv_to_event_log"), "match_log")
+    publish_to_log(event_messages_job(_parsed(spark, folder)), log)
+    return spark.read.parquet(log).select(F.col("log_offset").alias("seq"), "msg_key", "msg_value")
 
 
 def team_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -288,8 +279,8 @@ def form_training_set(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def history_import_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Running team counters over the exports."""
-    return import_stats_job(_parsed(spark, folder))
+    """Write running team counters over the exports as table team_stats and return its rows."""
+    return stored_table(import_stats_job(_parsed(spark, folder)), "history_import", "team_stats")
 
 
 def goals_per_season(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,6 +55,19 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_folder(spark), "pitchframe", job, uuid.uuid4().hex)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whichever store the path names."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found))
+
+
+def stored_table(df: DataFrame, job: str, name: str) -> DataFrame:
+    """Write ``df`` as table ``name`` of a new run of ``job`` and return the table's rows."""
+    path = os.path.join(run_folder(df.sparkSession, job), name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 
