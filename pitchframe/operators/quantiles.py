@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchframe.sources.tables import stored_table
+
 
 MARGIN = 0.001  # share of a group's values on each side of a wanted quantile that its range holds
 
@@ -40,7 +42,9 @@ def exact_summary(df: DataFrame, group: str, value: str, qs: Sequence[float]) ->
         F.max(value).alias("max"),
         F.percentile_approx(value, cuts, 10_000).alias("_cuts"),
     )
-    counts = vals.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
+    # Both are read several times below; as tables they cost one pass over the input each.
+    stats = stored_table(stats, "quantiles", "stats")
+    counts = stored_table(vals.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c")), "quantiles", "counts")
     above = sum((F.col(value) > F.col("_cuts")[i]).cast("int") for i in range(len(cuts)))
     ranged = counts.join(stats.select(group, "count", "_cuts"), group).withColumn("_range", above).drop("_cuts")
     sizes = ranged.groupBy(group, "_range").agg(F.sum("_c").alias("_n"), F.first("count").alias("count"))
