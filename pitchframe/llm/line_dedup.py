@@ -7,7 +7,7 @@ import random
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchframe.llm.linking import hub_components
+from pitchframe.llm.linking import all_components
 from pitchframe.llm.storage import saved
 
 SHINGLE = 8
@@ -58,7 +58,7 @@ def line_components(lines: DataFrame, threshold: float = 0.8, bands: int = 6, ro
     def sets(ids: DataFrame) -> DataFrame:
         return _all_shingles(lines.join(ids, "id").groupBy("id").agg(F.first("line").alias("line")))
 
-    return hub_components(buckets, sets, threshold, "line-dedup")
+    return all_components(buckets, sets, threshold, "line-dedup")
 
 
 def drop_repeated_lines(

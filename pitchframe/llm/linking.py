@@ -9,15 +9,12 @@ with a few hubs first, which joins most of a large group of copies:
    largest one are compared with that component's smallest id and with one of
    themselves, another one each time, until a turn adds less than a hundredth
    to the links.
-
-``hub_components`` ends there.  ``all_components`` goes on, so that no link
-between different components is missed:
-
 3. All members still outside a bucket's largest component are compared with
-   every member of the other components.  Each item has a parity sketch: bit i
-   tells whether an odd number of its shingles hash to i.  Two sketches differ
-   in at most as many bits as the sets differ in shingles, so a few bit counts
-   inside the join remove nearly all hopeless pairs, and never a link.
+   every member of the other components, so that no link between different
+   components is missed.  Each item has a parity sketch: bit i tells whether
+   an odd number of its shingles hash to i.  Two sketches differ in at most as
+   many bits as the sets differ in shingles, so a few bit counts inside the
+   join remove nearly all hopeless pairs, and never a link.
 
 Everything is DataFrame code; sets are compared as arrays in the JVM.
 """
@@ -93,25 +90,25 @@ def _hub_links(buckets: DataFrame, shingle_sets: Callable[[DataFrame], DataFrame
             return live, sets, links, components(links, job)
 
 
-def hub_components(buckets: DataFrame, shingle_sets: Callable[[DataFrame], DataFrame], threshold: float, job: str) -> DataFrame:
-    """Components (id, component) of items linked to the hubs of their buckets; work grows with the input.
-
-    ``buckets`` has rows (bucket, id); ``shingle_sets`` gets a table of ids and
-    returns (id, shingles) with each item's distinct shingle hashes.  Items
-    without a link are absent.  An empty input gives an empty result.
-    """
-    return _hub_links(buckets, shingle_sets, threshold, job)[-1]
+def parity_sketches(sets: DataFrame) -> DataFrame:
+    """(id, n, parity) of each (id, shingles): the number of shingles and the parity sketch, ``PARITY_WORDS`` longs."""
+    h = F.col("h")
+    bit = F.expr(f"shiftleft(1L, shiftright(h, {PARITY_WORDS.bit_length() - 1}) & 63)")
+    words = [F.bit_xor(F.when(h.bitwiseAND(F.lit(PARITY_WORDS - 1)) == i, bit).otherwise(F.lit(0).cast("long"))) for i in range(PARITY_WORDS)]
+    return sets.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("h")).groupBy("id", "n").agg(F.array(*words).alias("parity"))
 
 
 def all_components(buckets: DataFrame, shingle_sets: Callable[[DataFrame], DataFrame], threshold: float, job: str) -> DataFrame:
-    """As ``hub_components``, with all links between members of one bucket.
+    """Components (id, component) of items, with all links between members of one bucket.
 
-    ``shingle_sets`` also returns ``parity``, each item's parity sketch as an
-    array of ``PARITY_WORDS`` longs.
+    ``buckets`` has rows (bucket, id); ``shingle_sets`` gets a table of ids and
+    returns (id, shingles) with each item's distinct shingle hashes.  Items
+    without a link are absent.  An empty input gives an empty result.
     """
     live, sets, links, found = _hub_links(buckets, shingle_sets, threshold, job)
-    sketches = sets.select("id", F.size("shingles").alias("n"), "parity")
-    members = saved(_open_buckets(live, found).join(sketches, "id"), job)
+    still = saved(_open_buckets(live, found), job)
+    sketches = parity_sketches(sets.join(still.select("id").distinct(), "id"))
+    members = saved(still.join(sketches, "id"), job)
     m, c = members.alias("m"), _outside_largest(members).alias("c")
     differ = sum(F.bit_count(F.get("m.parity", F.lit(i)).bitwiseXOR(F.get("c.parity", F.lit(i)))) for i in range(PARITY_WORDS))
     could = differ * (1 + threshold) <= (F.col("m.n") + F.col("c.n")) * (1 - threshold) + 1e-6

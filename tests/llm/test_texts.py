@@ -149,6 +149,22 @@ def test_repeated_lines_stay_once(spark):
     assert line_dedup.with_unique_lines(docs).columns == docs.columns
 
 
+def test_small_groups_of_lines_are_found_beside_a_large_one(spark):
+    # Made-up lines: many copies of one line with small edits, and pairs cut from one template.
+    draw = random.Random(3)
+
+    def word():
+        return "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=7))
+
+    common, template = [word() for _ in range(40)], [word() for _ in range(50)]
+    lines = [" ".join([*common, f"{i:04d}"]) for i in range(3000)]
+    for _ in range(60):
+        own = " ".join([*template, *[word() for _ in range(8)]])
+        lines += [f"{own} one", f"{own} two"]
+    kept = line_dedup.drop_repeated_lines(frame(spark, lines)).where("kept > 0").select("row.doc_id").collect()
+    assert sorted(r.doc_id for r in kept) == [0, *range(3000, 3120, 2)]
+
+
 def test_languages_of_held_out_texts(spark, data_dir):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.001", "documents.parquet"))
     held = F.col("doc_id") % 4 == 0
