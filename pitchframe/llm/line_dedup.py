@@ -19,22 +19,28 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return lines.where(F.col("line").rlike(r"\S")).withColumn("id", F.xxhash64("line"))
 
 
-def _anchored_shingles(line: str) -> Column:
-    """Shingles that start a word, or a further part of a long word, so that an edit moves only its neighbours."""
-    found = F.regexp_extract_all(line, F.lit(rf"(?=(.{{{SHINGLE}}}))\S{{1,8}}\s*"), F.lit(1))
-    return F.when(F.length(line) > SHINGLE, found).otherwise(F.array(line))
+def _shingle_rows(lines: DataFrame) -> DataFrame:
+    """One row (id, h) for each character shingle of each line, ``h`` being its hash.
+
+    UTF-16 bytes make a shingle a slice at a known offset, whatever the line's length.
+    """
+    coded = lines.select("id", F.encode("line", "UTF-16BE").alias("b"))
+    places = coded.select("id", "b", F.explode(F.sequence(F.lit(0), _last_shingle(F.col("b")))).alias("i"))
+    return places.select("id", F.hash(F.substring("b", 2 * F.col("i") + 1, F.lit(2 * SHINGLE))).alias("h"))
+
+
+def _last_shingle(b: Column) -> Column:
+    return F.greatest(F.lit(0), (F.length(b) / 2).cast("int") - SHINGLE)
 
 
 def _all_shingles(lines: DataFrame) -> DataFrame:
     """(id, shingles): hashes of all distinct character shingles of each line.
 
-    UTF-16 bytes make a shingle a slice at a known offset, whatever the line's
-    length.  The outer function holds these bytes, which would otherwise be
-    copied from the row for each shingle.
+    The outer function holds the line's bytes, which would otherwise be copied
+    from the row for each shingle.
     """
     def hashes(b: Column) -> Column:
-        last = F.greatest(F.lit(0), (F.length(b) / 2).cast("int") - SHINGLE)
-        return F.transform(F.sequence(F.lit(0), last), lambda i: F.hash(F.substring(b, 2 * i + 1, F.lit(2 * SHINGLE))))
+        return F.transform(F.sequence(F.lit(0), _last_shingle(b)), lambda i: F.hash(F.substring(b, 2 * i + 1, F.lit(2 * SHINGLE))))
 
     return lines.select("id", F.array_distinct(F.transform(F.array(F.encode("line", "UTF-16BE")), hashes)[0]).alias("shingles"))
 
@@ -49,9 +55,8 @@ def line_components(lines: DataFrame, threshold: float = 0.8, bands: int = 6, ro
     shingles decides.
     """
     draw = random.Random(seed)
-    masks = [draw.getrandbits(64) - 2**63 for _ in range(bands * rows)]
-    hashed = lines.select("id", F.explode(_anchored_shingles("line")).alias("s")).select("id", F.xxhash64("s").alias("h"))
-    signature = hashed.groupBy("id").agg(*[F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"m{k}") for k, m in enumerate(masks)])
+    masks = [draw.getrandbits(32) - 2**31 for _ in range(bands * rows)]
+    signature = _shingle_rows(lines).groupBy("id").agg(*[F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"m{k}") for k, m in enumerate(masks)])
     keys = [F.xxhash64(F.lit(b), *[f"m{b * rows + r}" for r in range(rows)]) for b in range(bands)]
     buckets = saved(signature.select("id", F.array(*keys).alias("keys")), "line-dedup").select(F.explode("keys").alias("bucket"), "id")
 

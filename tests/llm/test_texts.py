@@ -165,6 +165,17 @@ def test_small_groups_of_lines_are_found_beside_a_large_one(spark):
     assert sorted(r.doc_id for r in kept) == [0, *range(3000, 3120, 2)]
 
 
+def test_lines_without_spaces_link_after_an_insertion(spark):
+    # Made-up lines of random signs, each followed by a copy with one sign more.
+    draw = random.Random(4)
+    lines = []
+    for _ in range(50):
+        line = "".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(120))
+        at = draw.randrange(120)
+        lines += [line, f"{line[:at]}+{line[at:]}"]
+    assert 50 <= line_dedup.drop_repeated_lines(frame(spark, lines)).where("kept > 0").count() <= 52
+
+
 def test_languages_of_held_out_texts(spark, data_dir):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.001", "documents.parquet"))
     held = F.col("doc_id") % 4 == 0
