@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pitchframe.llm.linking import all_components
 from pitchframe.llm.storage import saved
 
-SHINGLE = 8
+SHINGLE = 5
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:

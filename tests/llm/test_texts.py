@@ -176,6 +176,16 @@ def test_lines_without_spaces_link_after_an_insertion(spark):
     assert 50 <= line_dedup.drop_repeated_lines(frame(spark, lines)).where("kept > 0").count() <= 52
 
 
+def test_lines_of_ordinary_length_link_after_one_changed_letter(spark):
+    # Made-up lines of 60 letters and spaces, each followed by a copy with a wrong letter in the middle.
+    draw = random.Random(6)
+    lines = []
+    for _ in range(50):
+        line = " ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=5)) for _ in range(10)) + "."
+        lines += [line, f"{line[:30]}#{line[31:]}"]
+    assert 50 <= line_dedup.drop_repeated_lines(frame(spark, lines)).where("kept > 0").count() <= 53
+
+
 def test_languages_of_held_out_texts(spark, data_dir):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.001", "documents.parquet"))
     held = F.col("doc_id") % 4 == 0
