@@ -1,4 +1,4 @@
-"""Near-duplicate documents by weighted MinHash (DartMinHash) and verified links."""
+"""Near-duplicate documents by MinHash (DartMinHash) and verified links."""
 
 from __future__ import annotations
 
@@ -108,11 +108,15 @@ class DartSketch:
 
 
 def band_keys(sketch: DartSketch, bands: int, text: str | None) -> np.ndarray:
-    """Bucket of each band of a text's signature; none for a blank text."""
-    elements, counts = np.unique(shingle_hashes(text), return_counts=True)
+    """Bucket of each band of a text's signature; none for a blank text.
+
+    All runs weigh the same, however often they stand in the text, as in the
+    set similarity that decides about links.
+    """
+    elements = np.unique(shingle_hashes(text))
     if not len(elements):
         return np.zeros(0, np.int64)
-    kept = sketch.signature(elements, 1 + np.log(counts)).reshape(bands, -1)
+    kept = sketch.signature(elements, np.ones(len(elements))).reshape(bands, -1)
     keys = np.arange(1, bands + 1, dtype=np.uint64)
     for column in kept.T:
         keys = _mix(keys * _ODD[0] + column)
@@ -127,7 +131,6 @@ def near_duplicate_classes(
     Documents belong together if a chain of links connects them; a link is a
     Jaccard similarity of ``threshold`` or more between their sets of five-word
     runs, or equal texts, which are collapsed first (``copies`` counts them).
-    Repeated runs weigh 1 + ln(count) in the signatures that find candidates.
     A null text is alone in its class, empty texts are equal; ids must be
     unique and not null.
     """

@@ -140,6 +140,14 @@ def test_near_duplicates_share_a_class_and_others_do_not(spark):
     assert [found[i] for i in range(65, 71)] == [65, 65, 67, 68, 69, 69]
 
 
+def test_a_text_and_its_repetition_share_a_class(spark):
+    draw = random.Random(8)
+    texts = [" ".join("".join(draw.choices("abcdefgh", k=6)) for _ in range(150)) for _ in range(20)]
+    texts += [" ".join([t] * 10) for t in texts]
+    found = {r.doc: r["class"] for r in near_duplicates.near_duplicate_classes(frame(spark, texts)).collect()}
+    assert [found[20 + i] for i in range(20)] == list(range(20))
+
+
 def test_repeated_lines_stay_once(spark):
     long = "The quick brown fox jumps over the lazy dog while the farmer counts his many sheep in the yard at noon today"
     texts = [f"{long}\n\nfirst", f"{long}\n\nsecond\nfirst", long.replace("today", "todai") + "\nthird\nthird", "", None, "third"]
