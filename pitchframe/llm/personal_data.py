@@ -23,6 +23,14 @@ DIALLED = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 USER_IN_ADDRESS = re.compile(r"://[^\s/@:\"'<>]+(?::[^\s/@\"'<>]*)?@[A-Za-z0-9.-]*[A-Za-z0-9]")
 IDENTIFIER = re.compile(r"[ :#=.]{1,4}([A-Z0-9](?:[ -]?[A-Z0-9]){5,33})(?![A-Za-z0-9])")
 
+#: Length of an IBAN by country.
+IBAN_SIZES = {country: int(size) for size, countries in {
+    "15": "NO", "16": "BE", "18": "DK FI FK FO GL NL SD", "19": "MK SI", "20": "AT BA EE KZ LT LU MN XK",
+    "21": "CH HR LI LV", "22": "BG BH CR DE GB GE IE ME RS VA", "23": "AE GI IL IQ OM SO TL",
+    "24": "AD CZ ES MD PK RO SA SE SK TN VG", "25": "LY PT ST", "26": "IS TR", "27": "BI DJ FR GR IT MC MR SM",
+    "28": "AL AZ BY CY DO GT HN HU LB NI PL SV", "29": "BR EG PS QA UA", "30": "JO KW MU YE", "31": "MT SC", "32": "LC", "33": "RU",
+}.items() for country in countries.split()}
+
 
 def _luhn(digits: str) -> bool:
     doubled = sum(sum(divmod(2 * int(d), 10)) for d in digits[-2::-2])
@@ -33,14 +41,25 @@ def _iban(code: str) -> bool:
     return code[:2].isalpha() and int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1
 
 
+def _iban_end(text: str, start: int, end: int) -> int:
+    """Where the IBAN at ``start`` ends by its country's length, if words follow it up to ``end``."""
+    size = IBAN_SIZES.get(text[start : start + 2], 0)
+    places = [i for i in range(start, end) if text[i].isalnum()]
+    return places[size - 1] + 1 if 0 < size < len(places) and places[size] > places[size - 1] + 1 else end
+
+
+def _lowered(text: str) -> str:
+    """The text in lower case with all characters at their places; only the dotted capital I would become two."""
+    return text.replace("\u0130", "i").lower()
+
+
 @lru_cache(1)
 def _anchors() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
     for sign in ("@", "+", "://", *"0123456789"):
         found.add_word(sign, ("digit" if sign.isdigit() else sign, len(sign)))
     for cue in CUES:
-        for form in {cue, cue.upper(), cue.capitalize(), cue.title()}:
-            found.add_word(form, ("cue", len(form)))
+        found.add_word(cue, ("cue", len(cue)))
     found.make_automaton()
     return found
 
@@ -49,7 +68,7 @@ def find_spans(text: str) -> list[tuple[int, int, int]]:
     """Spans (start, kind, end) of a text in order, ``kind`` being a place in ``KINDS``.
 
     An automaton finds the anchors: at-signs, plus signs, schemes, digits and
-    words that announce an identifier.  A parser for each kind expands an
+    words that announce an identifier in any case.  A parser for each kind expands an
     anchor to its whole span and checks it.  Spans of a kind do not overlap;
     a span that fails its check is passed over as a whole.
     """
@@ -62,7 +81,7 @@ def find_spans(text: str) -> list[tuple[int, int, int]]:
         if holds:
             spans.append((start, kind, end))
 
-    for last, (anchor, size) in _anchors().iter(text):
+    for last, (anchor, size) in _anchors().iter(_lowered(text)):
         at = last + 1 - size
         if anchor == "digit":
             starts_run = digit_before != at - 1
@@ -90,9 +109,10 @@ def find_spans(text: str) -> list[tuple[int, int, int]]:
             if start < at and (m := USER_IN_ADDRESS.match(text, at)):
                 take(4, start, m.end())
         elif at >= past[5] and (at == 0 or not text[at - 1].isalnum()) and (m := IDENTIFIER.match(text, last + 1)):
-            code = m[1].replace(" ", "").replace("-", "")
             is_iban = text[at : last + 1].lower() == "iban"
-            take(5, m.start(1), m.end(1), _iban(code) if is_iban else sum(c.isdigit() for c in code) >= 6)
+            end = _iban_end(text, m.start(1), m.end(1)) if is_iban else m.end(1)
+            code = text[m.start(1) : end].replace(" ", "").replace("-", "")
+            take(5, m.start(1), end, _iban(code) if is_iban else sum(c.isdigit() for c in code) >= 6)
     return sorted(spans)
 
 

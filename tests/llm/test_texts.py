@@ -86,6 +86,13 @@ def test_personal_data_finds_accounts_and_user_addresses():
     assert personal_data.find_spans("IBAN: DE88 3704 0044 0532 0130 00") == []
 
 
+def test_personal_data_finds_announced_numbers_in_common_forms():
+    # A published example IBAN and made-up numbers.
+    text = "İ IBAN: DE89 3704 0044 0532 0130 00 BIC: COBADEFFXXX, Customer ID: 12345678, Tax ID 98-7654321, iBAN GB82 WEST 1234 5698 7654 32"
+    assert [text[s:e] for s, k, e in personal_data.find_spans(text) if personal_data.KINDS[k] == "account"] == [
+        "DE89 3704 0044 0532 0130 00", "12345678", "98-7654321", "GB82 WEST 1234 5698 7654 32"]
+
+
 def test_credentials_equal_plain_patterns_and_know_their_owners(spark):
     # All credentials are made up for the test.
     pieces = ["token", "=", ":", " ", "password", "ab12cd", "0123456789abcdef01234567", "AKIA", "ABCDEFGHIJKLMNOP", "\n", "é", "'", "API_KEY", "x"]
