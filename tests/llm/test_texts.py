@@ -8,6 +8,7 @@ import struct
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pitchframe.llm import bpe, language, line_dedup, mixing, near_duplicates, personal_data, secrets, token_counts
 
 PIECES = ["a", "b", "the", "ing", " ", "  ", "\n", "é", "ß", "-", "=", "aaaa", "1", "23", "'s", "!!", "\t", "語", "🙂", "er", "th", "AB", "▁"]
@@ -211,6 +212,19 @@ def test_languages_of_held_out_texts(spark, data_dir):
     assert [r.lang_pred == "und" for r in odd] == [True, True, True, False]
 
 
+def test_only_letterless_and_unwanted_texts_leave_the_corpus(spark):
+    english, german = "the cat sat with the other cats on the mat", "die Katze sitzt mit den anderen Katzen auf der Matte"
+    texts = [english, german, "x", "ж", "12 !?", "", None]
+    unlabelled = frame(spark, texts, lang=[None] * 7)
+    labelled = frame(spark, texts, lang=["en", "de", *[None] * 5])
+
+    def kept(docs, **options):
+        return sorted(r.doc_id for r in corpus_pipeline.drop_unwanted_languages(spark, docs, "", **options).collect())
+
+    assert kept(unlabelled) == kept(labelled) == [0, 1, 2, 3]
+    assert kept(labelled, unwanted={"de"}) == [0, 2, 3]
+
+
 def test_empty_tables(spark, vocabularies):
     none = frame(spark, [], source=[], lang=[])
     assert mixing.mixed(none).count() == near_duplicates.near_duplicate_classes(none).count() == 0
