@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchframe.llm import bpe, exact_search, language, line_dedup, mixing, near_duplicates, nearest, personal_data, secrets, token_counts
+from pitchframe.llm import alignment, bpe, exact_search, language, line_dedup, mixing, near_duplicates, nearest, personal_data, quality_rules, secrets, token_counts, whitening
 from pitchframe.sources.tables import read_table
 
 HELD_OUT_FOLDS = 5
@@ -110,3 +110,28 @@ def unique_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without lines that stand, equal or nearly equal, earlier in the corpus: doc_id, text, lines, kept."""
     found = line_dedup.drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
     return found.select("row.doc_id", "text", "lines", "kept")
+
+
+def whitened_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Whitened embeddings, one row per vector and component, with the share of variance that each component explains."""
+    done = whitening.whiten_vectors(read_table(spark, folder, "embeddings"))
+    parts = done.select("id", "rows", "deviation", "explained", "identity_error", F.posexplode("whitened").alias("k", "whitened"))
+    return parts.select(F.col("id").alias("vec_id"), (F.col("k") + 1).alias("component"), F.col("rows").alias("n"), "deviation", "whitened",
+                        F.get("explained", "k").alias("explained"), "identity_error")
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str, byte_file: str | None = None, piece_file: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a SentencePiece vocabulary match in each document.
+
+    ``groups_sha256`` digests the groups of tokens that cover the same bytes;
+    the links between tokens that end together are scored by corpus counts.
+    """
+    files = alignment.Vocabularies.read(_vocabulary("byte_bpe_50k.json", byte_file), _vocabulary("piece_bpe_32k.model", piece_file))
+    found = alignment.compare_tokenizers(read_table(spark, folder, "documents").select("doc_id", "text"), files)
+    return found.select("row.doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule measures of each document and whether it stays, judged with its source."""
+    judged = quality_rules.judge_documents(read_table(spark, folder, "documents"))
+    return judged.select(F.col("doc").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
