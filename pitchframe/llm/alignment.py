@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 import hashlib
-import os
+import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.llm.batches import map_batches
+from pitchframe.llm.bpe import SPLIT_PATTERN
 from pitchframe.llm.storage import saved
 
 SPACE = "▁"
+#: White space of this length is more than the encoder's own split can take.
+LONG_BLANK = re.compile(r"\s{5000}")
 PART = 1 << 18
 #: Both tokenizers start a new token at a single space between two words.
 CUT = re.compile(r"(?<=\S) (?=\S)")
@@ -47,19 +52,21 @@ class Aligner:
     """Encodes texts with both tokenizers and groups the tokens that cover the same bytes."""
 
     def __init__(self, files: Vocabularies):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         import sentencepiece
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        self.a = Tokenizer.from_str(files.a)
-        self.a.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_proto=files.b)
-        letters = _byte_letters()
-        vocabulary = self.a.get_vocab()
-        special = {i for i, t in self.a.get_added_tokens_decoder().items() if t.special}
-        self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
-        for token, i in vocabulary.items():
-            self.a_bytes[i] = token.encode() if i in special else bytes(letters[c] for c in token)
+        letters, rules = _byte_letters(), json.loads(files.a)
+        special = {t["content"] for t in rules["added_tokens"]}
+        ranks = {bytes(letters[c] for c in token): i for token, i in rules["model"]["vocab"].items() if token not in special}
+        merged = [rules["model"]["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in rules["model"]["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("the byte-level vocabulary is not numbered in the order of its merges")
+        self.a = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.word = tiktoken.Encoding("word", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+        self.a_bytes = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            self.a_bytes[i] = token
         self.b_bytes = [self._piece_bytes(i) for i in range(self.b.get_piece_size())]
         self.sizes = np.array([len(t) for t in self.a_bytes + self.b_bytes])
         # A token as it stands in the list of groups, after each of the separators.
@@ -70,6 +77,11 @@ class Aligner:
         piece = self.b.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace(SPACE, " ").encode()
 
+    def encode_a(self, text: str) -> list[int]:
+        if len(text) > 5000 and LONG_BLANK.search(text):
+            return [i for word in regex.findall(SPLIT_PATTERN, text) for i in self.word.encode_ordinary(word)]
+        return self.a.encode_ordinary(text)
+
     def align(self, texts: list[str]) -> tuple[list[tuple[int, int, int]], np.ndarray, np.ndarray, list[str]]:
         """Token and group counts, linked pairs, their text's number and the written groups of non-empty texts.
 
@@ -79,13 +91,13 @@ class Aligner:
         group, so each group links its last A token with its last B token.
         """
         raw = [b" " + t.encode() for t in texts]
-        a = [e.ids for e in self.a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+        a = [self.encode_a(" " + t) for t in texts]
         b = self.b.encode(texts, num_threads=1)
         good = [b"".join(map(self.a_bytes.__getitem__, x)) == r == b"".join(map(self.b_bytes.__getitem__, y)) for x, y, r in zip(a, b, raw)]
         a, b = [x if g else [] for x, g in zip(a, good)], [y if g else [] for y, g in zip(b, good)]
         n_a, n_b = [len(x) for x in a], [len(y) for y in b]
-        first = np.fromiter((i for x in a for i in x), np.int64, sum(n_a))
-        second = np.fromiter((i for y in b for i in y), np.int64, sum(n_b)) + len(self.a_bytes)
+        first = np.fromiter(chain.from_iterable(a), np.int64, sum(n_a))
+        second = np.fromiter(chain.from_iterable(b), np.int64, sum(n_b)) + len(self.a_bytes)
         if not len(first):
             return [(0, 0, 0)] * len(texts), np.zeros(0, np.int64), np.zeros(0, np.int64), [None] * len(texts)
         ids = np.concatenate((first, second))

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from pitchframe.llm import alignment, jobs
 from pitchframe.llm.quality_rules import host_verdicts, judge_documents
@@ -69,9 +70,9 @@ def test_whitening_of_flat_equal_and_missing_vectors(spark):
     assert {(r.id % 2, r.rows, len(r.whitened)) for r in whiten_vectors(lengths).collect()} == {(0, 4, 1), (1, 4, 1)}
 
 
-def plain_alignment(aligner, text):
+def plain_alignment(aligner, public, text):
     """Groups of one text, cut wherever both tokenizers have an end."""
-    a = aligner.a.encode(" " + text, add_special_tokens=False).ids if text else []
+    a = public.encode(" " + text, add_special_tokens=False).ids if text else []
     b = aligner.b.encode(text) if text else []
     spelt = [b"".join(aligner.a_bytes[i] for i in a), b"".join(aligner.b_bytes[i] for i in b)]
     if not text or spelt != [b" " + text.encode()] * 2:
@@ -89,10 +90,11 @@ def test_alignment_equals_a_plain_version(spark, files, table_folder, monkeypatc
     draw = random.Random(3)
     pieces = ["the ", "misaligned ", "tokens ", "naïve ", "東京", " \n", "  ", "x=1;", "🙂 ", "<|endoftext|>", "</s> ", "ungewöhnlich ", "'ll ", "\t", "12345 ", "\x00", "Ａ"]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(1, 60))) for _ in range(60)]
-    texts += [None, "", " ", "a", "a", "▁ literal", "word " * 300 + "end", "unbroken" * 200]
+    texts += [None, "", " ", "a", "a", "▁ literal", "word " * 300 + "end", "unbroken" * 200, "gap" + " " * 6000 + "\n" * 6000 + "x"]
     folder = table_folder("documents", [(i, t, "s") for i, t in enumerate(texts)], "doc_id long, text string, source string")
-    aligner = alignment.Aligner(files)
-    plain = [plain_alignment(aligner, t) for t in texts]
+    aligner, public = alignment.Aligner(files), Tokenizer.from_str(files.a)
+    public.encode_special_tokens = True
+    plain = [plain_alignment(aligner, public, t) for t in texts]
     counts = Counter((a[-1], b[-1]) for *_, groups in plain for a, b in groups)
     most = {}
     for (_, b), n in counts.items():
