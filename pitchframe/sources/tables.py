@@ -61,6 +61,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found))
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has made with ``run_folder``, in whichever store it lies."""
+    made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(made, True)
+
+
 def stored_table(df: DataFrame, job: str, name: str) -> DataFrame:
     """Write ``df`` as table ``name`` of a new run of ``job`` and return the table's rows."""
     path = os.path.join(run_folder(df.sparkSession, job), name)
