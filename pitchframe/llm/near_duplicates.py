@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pitchframe.llm.batches import map_batches
 from pitchframe.llm.linking import all_components
-from pitchframe.llm.storage import saved
+from pitchframe.llm.storage import probably_in, saved
 
 WORDS = 5
 _ODD = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
@@ -147,8 +147,12 @@ def near_duplicate_classes(
     distinct = sketched.groupBy("copy").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     firsts = saved(distinct, "near-duplicates")
     buckets = sketched.join(firsts.select("id"), "id").select(F.explode("keys").alias("bucket"), "id")
-    found = all_components(
-        buckets, lambda ids: map_batches(texts.join(ids, "id"), "text", sets, "shingles array<int>"), threshold, "near-duplicates")
+
+    def shingle_sets(ids: DataFrame) -> DataFrame:
+        # Sets, not texts, meet the ids, and only those that most likely have one.
+        return map_batches(probably_in(texts, "id", ids), "text", sets, "shingles array<int>").join(ids, "id")
+
+    found = all_components(buckets, shingle_sets, threshold, "near-duplicates")
     classes = firsts.join(found, "id", "left").select("copy", F.coalesce("component", "id").alias("class"), "copies")
     return sketched.select("id", "copy").join(classes, "copy").select(F.col("id").alias("doc"), "class", "copies")
 
