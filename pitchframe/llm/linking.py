@@ -7,8 +7,8 @@ with a few hubs first, which joins most of a large group of copies:
 1. Each bucket's smallest id is compared with every other member.
 2. In buckets that still hold several components, the members outside the
    largest one are compared with that component's smallest id and with one of
-   themselves, another one each time, until a turn adds less than a hundredth
-   to the links.
+   themselves, another one each time, until less than a fiftieth of a turn's
+   comparisons finds a link.
 3. All members still outside a bucket's largest component are compared with
    every member of the other components, so that no link between different
    components is missed.
@@ -110,7 +110,6 @@ def all_components(buckets: DataFrame, shingle_sets: Callable[[DataFrame], DataF
         return links
 
     links = linked(live.where("id <> low").select(F.col("id").alias("a"), F.col("low").alias("b")))
-    total = links.count()
     found = _joined(found, links, job)
     for turn in itertools.count():
         rest = _outside_largest(_open_buckets(live, found))
@@ -118,11 +117,12 @@ def all_components(buckets: DataFrame, shingle_sets: Callable[[DataFrame], DataF
         # One hub and one peer for each id, from whichever of its buckets.
         chosen = rest.join(peers, "bucket").groupBy("id").agg(F.min("hub").alias("hub"), F.min_by("peer", F.xxhash64("peer", F.lit(turn))).alias("peer"))
         others = chosen.select("id", F.explode(F.array("hub", "peer")).alias("other")).where("id <> other")
-        links = linked(others.select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")))
-        more = links.count()
-        total += more
+        pairs = saved(others.select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct(), job)
+        links = linked(pairs)
+        few = 50 * links.count() <= pairs.count()
         found = _joined(found, links, job)
-        if more <= total / 100:
+        discard(pairs)
+        if few:
             break
 
     members = saved(_open_buckets(live, found).join(sketches, "id"), job)

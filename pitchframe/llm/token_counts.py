@@ -56,14 +56,16 @@ class UnigramCounter:
         """Number of pieces of one word with its leading spaces."""
         best, pieces = [0.0] + [-math.inf] * len(word), [0] * (len(word) + 1)
         odd = [i for i, c in enumerate(word) if c not in self.single]
+        passed = 0
         for last, (size, score) in self.places.iter(word):
-            while odd and odd[0] < last:
-                self._pass_unknown(word, odd.pop(0), best, pieces)
+            while passed < len(odd) and odd[passed] < last:
+                self._pass_unknown(word, odd[passed], best, pieces)
+                passed += 1
             total = best[last + 1 - size] + score
             if total > best[last + 1]:
                 best[last + 1] = total
                 pieces[last + 1] = pieces[last + 1 - size] + 1
-        for i in odd:
+        for i in odd[passed:]:
             self._pass_unknown(word, i, best, pieces)
         return pieces[-1]
 
@@ -90,4 +92,9 @@ def _counter(pieces: tuple[tuple[str, float], ...]) -> UnigramCounter:
 
 def count_tokens(docs: DataFrame, pieces: tuple[tuple[str, float], ...], text_col: str = "text") -> DataFrame:
     """Replace the text by ``n_tokens``; whole texts count, a null or empty text has none."""
-    return map_values(docs, text_col, lambda: lambda text: (_counter(pieces).count(text or ""),), "n_tokens long")
+    def make():
+        # Finding the counter hashes the whole vocabulary, so this is done once a task.
+        count = _counter(pieces).count
+        return lambda text: (count(text or ""),)
+
+    return map_values(docs, text_col, make, "n_tokens long")

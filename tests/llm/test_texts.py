@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import re
 import struct
 
@@ -231,3 +232,13 @@ def test_empty_tables(spark, vocabularies):
     assert secrets.find_credentials(none).count() == line_dedup.with_unique_lines(none).count() == 0
     filters = language.learn_languages(none)
     assert language.identify_languages(frame(spark, ["text"]), filters).first().lang_pred == "und"
+
+
+def test_token_counts_take_time_in_proportion_to_a_text(vocabularies):
+    counter = token_counts.UnigramCounter((("▁", -1.0), ("a", -2.0)))
+    seconds = []
+    for size in (200_000, 800_000):
+        start = time.process_time()
+        assert counter.count("漢" * size) == 3 * size + 1
+        seconds.append(time.process_time() - start)
+    assert seconds[1] < 12 * seconds[0]
