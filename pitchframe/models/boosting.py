@@ -1,22 +1,19 @@
-"""Boosted-tree classifiers on MLlib, with their tree tables.
-
-Binary models use ``GBTClassifier`` directly.  Multi-class models fit one
-binary boosted model per class (label == class) and normalise the class
-probabilities ``sigmoid(2 F_k) / sum_j sigmoid(2 F_j)``, where ``F_k`` is the
-class's raw margin.  The per-class fits are independent Spark jobs and run
-concurrently.  Missing inputs are encoded as a sentinel below every
-feature's range, the same way when training and scoring.
-
-Saved models are MLlib folders plus a JSON metadata row (feature names,
-classes, round count).  The node tables MLlib writes (``data/``) give the
-tree structure used for dumps, importances, per-round curves and TreeSHAP.
+"""Boosted-tree classifiers with their tree tables.
+
+Models of a 0/1 label are MLlib ``GBTClassifier`` fits; models of several
+classes are ``SoftmaxModel`` (see ``models/softmax.py``).  A missing input of
+a binary model is encoded as a sentinel below the counters it learns from,
+the same way when training and scoring.
+
+A saved binary model is an MLlib folder plus a JSON metadata row (feature
+names, round count).  The node table MLlib writes (``data/``) gives the tree
+structure used for dumps and TreeSHAP.
 """
 
 from __future__ import annotations
 
 import json
 import os
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -25,7 +22,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MISSING = -1.0  # sentinel for a missing input; all features are >= 0
+from pitchframe.models.softmax import SoftmaxModel
+
+MISSING = -1.0  # sentinel for a missing input; counters are >= 0
 ROWS_PER_PARTITION = 250_000
 
 
@@ -62,26 +61,26 @@ def _fit_binary(train: DataFrame, label: str, spec: BoostSpec) -> GBTClassificat
 
 
 class BoostedModel:
-    """One binary model (``classes`` of length 1) or one model per class."""
-
-    def __init__(self, models: dict[str, GBTClassificationModel], features: list[str], classes: list[str],
-                 spec: BoostSpec, binary: bool):
-        self.models = models
-        self.features = features
-        self.classes = classes
-        self.spec = spec
-        self.binary = binary
+    """A model of a 0/1 label; its one class is named ``1``."""
+
+    binary = True
+    classes = ["1"]
+
+    def __init__(self, model: GBTClassificationModel, features: list[str], spec: BoostSpec):
+        self.model, self.features, self.spec = model, features, spec
         self.path: str | None = None  # where it was last saved to or loaded from
 
     # -- training
     @classmethod
     def fit(cls, train: DataFrame, features: list[str], label: str, classes: list[str] | None,
-            spec: BoostSpec) -> "BoostedModel":
-        """Fit on ``train``; ``classes`` None means a 0/1 label and one model.
+            spec: BoostSpec) -> BoostedModel | SoftmaxModel:
+        """Fit on ``train``; ``classes`` None means a 0/1 label.
 
         Rows are dealt out and ordered by their own values, so that seeded row
         sampling picks the same rows however the input was ordered.
         """
+        if classes is not None:
+            return SoftmaxModel.fit(train, features, label, classes, spec)
         values = [F.col(c).cast("double").alias(c) for c in features]
         rows = train.where(F.col(label).isNotNull()).select(*values, label).persist()
         n = rows.count()
@@ -91,63 +90,43 @@ class BoostedModel:
         dealt = rows.repartition(parts, F.xxhash64(*features, label)).sortWithinPartitions(*features, label)
         data = assemble(dealt, features).persist()
         try:
-            if classes is None:
-                m = _fit_binary(data.withColumn("_y", F.col(label).cast("double")), "_y", spec)
-                return cls({"1": m}, features, ["1"], spec, binary=True)
-            tasks = {
-                c: data.withColumn("_y", (F.col(label) == F.lit(c)).cast("double")) for c in classes
-            }
-            with ThreadPoolExecutor(max_workers=len(classes)) as pool:
-                futs = {c: pool.submit(_fit_binary, d, "_y", spec) for c, d in tasks.items()}
-                models = {c: f.result() for c, f in futs.items()}
-            return cls(models, features, list(classes), spec, binary=False)
+            return cls(_fit_binary(data.withColumn("_y", F.col(label).cast("double")), "_y", spec), features, spec)
         finally:
             data.unpersist()
             rows.unpersist()
 
     # -- scoring
     def margins(self, df: DataFrame) -> DataFrame:
-        """Add ``margin_<class>`` (raw boosted score F) for each class."""
-        out = assemble(df, self.features, "_feat")
-        for c, m in self.models.items():
-            m = m.copy()
-            m.setFeaturesCol("_feat").setPredictionCol(f"_pred_{c}").setProbabilityCol(f"_prob_{c}").setRawPredictionCol(f"_raw_{c}")
-            out = m.transform(out)
-            out = out.withColumn(f"margin_{c}", vector_to_array(F.col(f"_raw_{c}"))[1]).drop(
-                f"_pred_{c}", f"_prob_{c}", f"_raw_{c}"
-            )
-        return out.drop("_feat")
-
-    def predict_proba(self, df: DataFrame, prefix: str = "p_") -> DataFrame:
-        """Add class probabilities ``p_<class>`` (or ``score`` for a binary model)."""
-        m = self.margins(df)
-        sig = {c: F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * F.col(f"margin_{c}"))) for c in self.classes}
-        if self.binary:
-            return m.withColumn("score", sig["1"]).drop("margin_1")
-        total = None
-        for c in self.classes:
-            total = sig[c] if total is None else total + sig[c]
-        out = m.select("*", *[(sig[c] / total).alias(f"{prefix}{c.lower()}") for c in self.classes])
-        return out.drop(*[f"margin_{c}" for c in self.classes])
+        """Add ``margin_1``, the raw boosted score."""
+        m = self.model.copy()
+        m.setFeaturesCol("_feat").setPredictionCol("_pred").setProbabilityCol("_prob").setRawPredictionCol("_raw")
+        out = m.transform(assemble(df, self.features, "_feat"))
+        return out.withColumn("margin_1", vector_to_array(F.col("_raw"))[1]).drop("_pred", "_prob", "_raw", "_feat")
+
+    def predict_proba(self, df: DataFrame) -> DataFrame:
+        """Add ``score``, the probability of label 1."""
+        chance = F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * F.col("margin_1")))
+        return self.margins(df).withColumn("score", chance).drop("margin_1")
 
     # -- persistence
     def save(self, path: str, spark: SparkSession) -> None:
-        for i, (c, m) in enumerate(self.models.items()):
-            m.write().overwrite().save(os.path.join(path, f"class_{i}"))
+        self.model.write().overwrite().save(os.path.join(path, "class_0"))
         meta = {"features": self.features, "classes": self.classes, "rounds": self.spec.rounds,
-                "binary": self.binary, "spec": asdict(self.spec)}
+                "binary": True, "spec": asdict(self.spec)}
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(
             os.path.join(path, "metadata")
         )
         self.path = path
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "BoostedModel":
+    def load(cls, spark: SparkSession, path: str) -> BoostedModel | SoftmaxModel:
         meta = json.loads(spark.read.text(os.path.join(path, "metadata")).first()[0])
-        models = {
-            c: GBTClassificationModel.load(os.path.join(path, f"class_{i}")) for i, c in enumerate(meta["classes"])
-        }
-        model = cls(models, meta["features"], meta["classes"], BoostSpec(**meta["spec"]), meta["binary"])
+        spec = BoostSpec(**meta["spec"])
+        if meta["binary"]:
+            model = cls(GBTClassificationModel.load(os.path.join(path, "class_0")), meta["features"], spec)
+        else:
+            nodes = [r.asDict() for r in SoftmaxModel.node_table(spark, path).collect()]
+            model = SoftmaxModel(nodes, meta["features"], meta["classes"], spec)
         model.path = path
         return model
 

@@ -60,10 +60,7 @@ def build_forest(rows) -> dict[str, list[Tree]]:
 def tree_predict(t: Tree, X: np.ndarray) -> np.ndarray:
     """Leaf value of each row (x <= threshold goes left)."""
     node = np.zeros(X.shape[0], dtype=np.int64)
-    for _ in range(64):
-        internal = t.feature[node] >= 0
-        if not internal.any():
-            break
+    while (internal := t.feature[node] >= 0).any():
         f = np.where(internal, t.feature[node], 0)
         go_left = X[np.arange(X.shape[0]), f] <= t.threshold[node]
         nxt = np.where(go_left, t.left[node], t.right[node])

@@ -11,7 +11,8 @@ from pyspark.sql import types as T
 from pitchframe.functions.columns import argmax_label, mean_logloss_term, probability_map
 from pitchframe.models.boosting import FORM_SPEC, HIGH_PERFORMER_SPEC, MATCH_RESULT_SPEC, BoostedModel
 from pitchframe.models.registry import model_path, stored_or_train, train_and_store
-from pitchframe.models.trees import build_forest, forest_shap, staged_margins
+from pitchframe.models.softmax import matrix_of, staged_probabilities
+from pitchframe.models.trees import build_forest, forest_shap
 from pitchframe.plans import features as FE
 from pitchframe.plans import history as HI
 from pitchframe.plans import reports as RE
@@ -160,9 +161,7 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _feature_matrix(pdf: pd.DataFrame, features: list[str]) -> np.ndarray:
-    from pitchframe.models.boosting import MISSING
-
-    return pdf[features].astype("float64").fillna(MISSING).to_numpy()
+    return matrix_of(pdf[features].astype("float64").to_numpy())
 
 
 def training_curve(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,10 +176,8 @@ def training_curve(spark: SparkSession, folder: str) -> DataFrame:
             if pdf.empty:
                 continue
             X = _feature_matrix(pdf, features)
-            sig = np.stack([1.0 / (1.0 + np.exp(-2.0 * staged_margins(forest[c], X))) for c in classes])
-            prob = sig / sig.sum(axis=0, keepdims=True)              # (classes, rows, rounds)
             y = pdf["label"].to_numpy().astype(int)
-            p = prob[y, np.arange(len(y)), :]
+            p = staged_probabilities(forest, classes, X)[np.arange(len(y)), :, y]
             loss = -np.log(np.clip(p, 1e-15, 1.0))
             for split in ("train", "test"):
                 m = (pdf["split"] == split).to_numpy()

@@ -22,13 +22,13 @@ def counter_snapshots(spark: SparkSession, log_folder: str, glob: str | None = N
     restarted from its checkpoint, as often as needed.
     """
     out = run_folder(spark, "stream_team_stats")
-    table, ckpt = os.path.join(out, "snapshots"), os.path.join(out, "checkpoint")
+    store, ckpt = os.path.join(out, "store"), os.path.join(out, "checkpoint")
     if stop_every is None:
-        ST.run_counter_stream(spark, log_folder, table, ckpt, glob, max_files)
+        ST.run_counter_stream(spark, log_folder, store, ckpt, glob, max_files)
     else:
-        while not ST.run_counter_stream(spark, log_folder, table, ckpt, glob, max_files, max_batches=stop_every):
+        while not ST.run_counter_stream(spark, log_folder, store, ckpt, glob, max_files, max_batches=stop_every):
             pass
-    return spark.read.parquet(table).select(*SNAPSHOT_COLUMNS)
+    return spark.read.parquet(os.path.join(store, "snapshots")).select(*SNAPSHOT_COLUMNS)
 
 
 def stream_team_stats(spark: SparkSession, folder: str) -> DataFrame:

@@ -100,23 +100,33 @@ def decode_messages(log: DataFrame) -> DataFrame:
     return flagged.select(F.inline(F.array(row)))
 
 
-def accepted_events(log: DataFrame) -> DataFrame:
-    """Decoded events of accepted messages, with ``log_time`` kept for arrival order."""
-    d = decode_messages(log).where(F.col("reject_reason").isNull())
+def accepted(decoded: DataFrame) -> DataFrame:
+    """Events of accepted messages, with ``log_time`` kept for arrival order."""
+    d = decoded.where(F.col("reject_reason").isNull())
     return d.select(*DECODED_COLUMNS[:2], "log_time", *DECODED_COLUMNS[2:])
 
 
+def rejected(decoded: DataFrame) -> DataFrame:
+    """The quarantine: rejected messages with position, key, value and reason."""
+    return decoded.where(F.col("reject_reason").isNotNull()).select(
+        "log_partition", "log_offset", "msg_key", "msg_value",
+        F.col("reject_reason").alias("reason"),
+    )
+
+
+def accepted_events(log: DataFrame) -> DataFrame:
+    """Decoded events of the log's accepted messages."""
+    return accepted(decode_messages(log))
+
+
 def event_decode(log: DataFrame) -> DataFrame:
     """Accepted events in the decoded-event column layout."""
     return accepted_events(log).select(*DECODED_COLUMNS)
 
 
 def decode_rejects(log: DataFrame) -> DataFrame:
-    """The quarantine: rejected messages with position, key, value and reason."""
-    return decode_messages(log).where(F.col("reject_reason").isNotNull()).select(
-        "log_partition", "log_offset", "msg_key", "msg_value",
-        F.col("reject_reason").alias("reason"),
-    )
+    """The log's rejected messages, each with its reason."""
+    return rejected(decode_messages(log))
 
 
 def read_log(spark, location: str, fmt: str = "parquet", **options: str) -> DataFrame:

@@ -1,40 +1,30 @@
-"""Structured Streaming jobs: per-team counters, online pushes, request scoring.
-
-The counter job reads the match log as a stream, decodes each micro-batch,
-splits events into team records and keeps six counters per team in keyed
-state (``applyInPandasWithState``, no timeout).  Each micro-batch's records
-of a team are sorted by arrival (log time, log position, home first) and
-added to the stored totals, so every record gets one snapshot and the
-result does not depend on how the log is cut into micro-batches.
-
-Offsets and state live in the checkpoint folder; the file sink's commit log
-makes a replayed micro-batch write its files once.
+"""Structured Streaming jobs: per-team counters and online pushes.
+
+The counter job reads the match log as a stream.  Each micro-batch is decoded
+once; its records are counted by the batch job's own plan, which cuts a hot
+team's records into days, and the totals that each team had before the batch
+are added.  So every record gets one snapshot, the result does not depend on
+how the log is cut into micro-batches, and no task holds a whole team.
+
+A store folder holds ``snapshots`` and ``rejects`` by micro-batch, and
+``totals`` as one version per micro-batch.  Offsets live in the checkpoint
+folder.  A replayed micro-batch starts from the totals before it and replaces
+what its first attempt wrote.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from pitchframe.operators.teams import team_records
+from pitchframe.plans.features import arrival_stats_job
 from pitchframe.schemas import COUNTERS
 from pitchframe.sources import match_log
-from pitchframe.sources.tables import ship_package
+from pitchframe.sources.tables import remove_folder, run_folder
 
 LOG_SCHEMA = "log_partition int, log_offset bigint, log_time timestamp, msg_key string, msg_value string"
-RECORD_COLUMNS = ["log_partition", "log_offset", "is_home", "team_name", "goals_for", "goals_against",
-                  "result", "event_timestamp", "log_time"]
-SNAPSHOT_SCHEMA = (
-    "log_partition int, log_offset bigint, is_home boolean, team_name string, matches_played int, "
-    "wins int, draws int, losses int, goals_for int, goals_against int, event_timestamp timestamp, "
-    "log_time timestamp"
-)
-STATE_SCHEMA = "matches_played long, wins long, draws long, losses long, goals_for long, goals_against long"
 
 
 def read_log_stream(spark: SparkSession, folder: str, glob: str | None = None,
@@ -60,46 +50,45 @@ def read_log_stream(spark: SparkSession, folder: str, glob: str | None = None,
     return reader.options(**options).load(folder)
 
 
-def _count_team(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    parts = [c for c in chunks if len(c)]
-    if not parts:
-        return
-    recs = pd.concat(parts, ignore_index=True)
-    recs = recs.sort_values(
-        ["log_time", "log_partition", "log_offset", "is_home"], ascending=[True, True, True, False],
-        kind="mergesort",
-    )
-    start = dict(zip(COUNTERS, state.get)) if state.exists else dict.fromkeys(COUNTERS, 0)
-    res = recs["result"]
-    steps = {
-        "matches_played": pd.Series(1, index=recs.index),
-        "wins": (res == "W").astype("int64"),
-        "draws": (res == "D").astype("int64"),
-        "losses": (res == "L").astype("int64"),
-        "goals_for": recs["goals_for"].fillna(0).astype("int64"),
-        "goals_against": recs["goals_against"].fillna(0).astype("int64"),
-    }
-    out = recs[["log_partition", "log_offset", "is_home", "team_name", "event_timestamp", "log_time"]].copy()
-    for c in COUNTERS:
-        out[c] = (steps[c].cumsum() + int(start[c])).astype("int32")
-    state.update(tuple(int(out[c].iloc[-1]) for c in COUNTERS))
-    yield out[["log_partition", "log_offset", "is_home", "team_name", *COUNTERS, "event_timestamp", "log_time"]]
-
-
-def team_snapshots(log_stream: DataFrame) -> DataFrame:
-    """One counter snapshot per team record of the stream (rejects dropped)."""
-    ship_package(log_stream.sparkSession)
-    events = match_log.accepted_events(log_stream)
-    recs = team_records(events, carry=["log_time"]).select(*RECORD_COLUMNS)
-    return recs.groupBy("team_name").applyInPandasWithState(
-        _count_team, SNAPSHOT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+def with_earlier_totals(snapshots: DataFrame, totals: DataFrame | None) -> DataFrame:
+    """Snapshots counted within one micro-batch, plus what each team had before it."""
+    if totals is None:
+        return snapshots
+    before = totals.select("team_name", *[F.col(c).alias(f"_{c}") for c in COUNTERS])
+    joined = snapshots.join(before, "team_name", "left")
+    return joined.select(*[(F.col(c) + F.coalesce(f"_{c}", F.lit(0))).cast("int").alias(c) if c in COUNTERS else c for c in snapshots.columns])
+
 
+def count_batch(store: str):
+    """foreachBatch handler: writes a micro-batch's snapshots, rejects and new totals into the ``store`` folder."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        path = run_folder(spark, "stream_batches")
+        match_log.decode_messages(batch).write.parquet(path)
+        decoded = spark.read.parquet(path)
+        match_log.rejected(decoded).write.mode("overwrite").parquet(os.path.join(store, "rejects", f"batch_id={batch_id}"))
+        before = latest_version(spark, os.path.join(store, "totals"), before=batch_id)
+        totals = spark.read.parquet(before) if before else None
+        counted = with_earlier_totals(arrival_stats_job(match_log.accepted(decoded)), totals)
+        counted.write.mode("overwrite").parquet(os.path.join(store, "snapshots", f"batch_id={batch_id}"))
+        # A team's last snapshot is the one with the most matches.
+        last = batch_snapshots(spark, store, batch_id).select("team_name", *COUNTERS)
+        both = last if totals is None else last.unionByName(totals)
+        newest = both.groupBy("team_name").agg(F.max_by(F.struct(*COUNTERS), "matches_played").alias("t")).select("team_name", "t.*")
+        newest.write.mode("overwrite").parquet(os.path.join(store, "totals", f"v={batch_id:012d}"))
+        remove_folder(spark, path)
+
+    return handle
 
-def run_counter_stream(spark: SparkSession, log_folder: str, output: str, checkpoint: str,
+
+def batch_snapshots(spark: SparkSession, store: str, batch_id: int) -> DataFrame:
+    return spark.read.parquet(os.path.join(store, "snapshots", f"batch_id={batch_id}"))
+
+
+def run_counter_stream(spark: SparkSession, log_folder: str, store: str, checkpoint: str,
                        glob: str | None = None, max_files: int | None = None,
                        available_now: bool = True, max_batches: int | None = None) -> bool:
-    """Run the counter job into a Parquet table.
+    """Run the counter job into a store folder (see ``count_batch``).
 
     ``available_now`` processes what is present and stops; otherwise the
     query triggers every 10 seconds (its checkpoint interval).  With
@@ -107,10 +96,10 @@ def run_counter_stream(spark: SparkSession, log_folder: str, output: str, checkp
     micro-batches, to be resumed later from the same checkpoint.  Returns
     True if the query ended by itself, having read all there was.
     """
-    snaps = team_snapshots(read_log_stream(spark, log_folder, glob, max_files))
-    writer = snaps.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
+    writer = read_log_stream(spark, log_folder, glob, max_files).writeStream.foreachBatch(count_batch(store))
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    q = writer.outputMode("append").start()
+    q = writer.start()
     try:
         if max_batches is None:
             if available_now:
@@ -127,18 +116,24 @@ def run_counter_stream(spark: SparkSession, log_folder: str, output: str, checkp
             q.stop()
 
 
-def push_batch(online_folder: str, history_folder: str):
-    """foreachBatch handler: append snapshots to history once, write a new online version."""
+def push_batch(store: str):
+    """foreachBatch handler: counts a micro-batch, appends its snapshots to the offline history once and writes a new online version.
+
+    Online versions keep each row's arrival, which breaks ties between
+    snapshots of one day; the history holds feature rows only.
+    """
+    count = count_batch(store)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.select("team_name", *COUNTERS, "event_timestamp", "log_time", "log_partition",
-                            "log_offset", "is_home")
-        rows.write.mode("overwrite").parquet(os.path.join(history_folder, f"batch_id={batch_id}"))
-        prev = latest_version(spark, online_folder, before=batch_id)
-        current = spark.read.parquet(os.path.join(history_folder, f"batch_id={batch_id}"))
-        merged = current if prev is None else spark.read.parquet(prev).unionByName(current)
-        snapshot = newest_per_team(merged)
-        snapshot.write.mode("overwrite").parquet(os.path.join(online_folder, f"v={batch_id:012d}"))
+        count(batch, batch_id)
+        spark, online = batch.sparkSession, os.path.join(store, "online")
+        current = batch_snapshots(spark, store, batch_id)
+        history = current.select("team_name", *COUNTERS, "event_timestamp")
+        history.write.mode("overwrite").parquet(os.path.join(store, "history", f"batch_id={batch_id}"))
+        before = latest_version(spark, online, before=batch_id)
+        merged = current if before is None else spark.read.parquet(before).unionByName(current)
+        newest_per_team(merged).write.mode("overwrite").parquet(os.path.join(online, f"v={batch_id:012d}"))
+
     return handle
 
 
@@ -166,13 +161,10 @@ def latest_version(spark: SparkSession, online_folder: str, before: int | None =
     return os.path.join(online_folder, names[-1]) if names else None
 
 
-def run_online_stream(spark: SparkSession, log_folder: str, store_folder: str, checkpoint: str,
+def run_online_stream(spark: SparkSession, log_folder: str, store: str, checkpoint: str,
                       glob: str | None = None, max_files: int | None = None) -> str:
     """Counters pushed to the offline history and the online snapshot; returns the latest version."""
-    snaps = team_snapshots(read_log_stream(spark, log_folder, glob, max_files))
-    online = os.path.join(store_folder, "online")
-    history = os.path.join(store_folder, "history")
-    q = (snaps.writeStream.foreachBatch(push_batch(online, history))
+    q = (read_log_stream(spark, log_folder, glob, max_files).writeStream.foreachBatch(push_batch(store))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
-    return latest_version(spark, online)
+    return latest_version(spark, os.path.join(store, "online"))

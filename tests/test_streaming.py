@@ -50,3 +50,17 @@ def test_online_snapshot_stream(spark, small):
     assert len({r.team_name for r in rows}) == len(rows)
     latest = ST.latest_version(spark, "/nonexistent-folder")
     assert latest is None
+
+
+def test_a_replayed_batch_changes_nothing_and_rejects_are_kept(spark, small, tmp_path):
+    log = spark.read.parquet(f"{small}/match_log.parquet").orderBy("log_time", "log_partition", "log_offset").limit(400).toPandas()
+    parts = [spark.createDataFrame(log.iloc[i:i + 200], ST.LOG_SCHEMA) for i in (0, 200)]
+    store = str(tmp_path)
+    for batch_id in (0, 1, 1, 0, 1):
+        ST.push_batch(store)(parts[batch_id], batch_id)
+    whole = parts[0].unionByName(parts[1])
+    expected = sorted(tuple(r) for r in FE.arrival_stats_job(match_log.accepted_events(whole)).select(*COLS).collect())
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{store}/snapshots").select(*COLS).collect()) == expected
+    assert spark.read.parquet(f"{store}/rejects").count() == match_log.decode_rejects(whole).count() > 0
+    history = spark.read.parquet(f"{store}/history").drop("batch_id")
+    assert history.columns == ["team_name", *COLS[4:], "event_timestamp"] and history.count() == len(expected)
