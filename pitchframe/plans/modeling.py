@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,7 +21,7 @@ from pitchframe.plans import reports as RE
 from pitchframe.plans import serving as SV
 from pitchframe.plans.events import POS, _events, matches_job
 from pitchframe.schemas import COUNTERS, FORM_FEATURES, MATCH_FEATURES
-from pitchframe.sources.tables import read_table, run_folder, ship_package
+from pitchframe.sources.tables import read_table, run_folder, ship_package, stored_table
 
 MATCH_CLASSES = ["H", "D", "A"]          # fixed encoding H=0, D=1, A=2
 FORM_CLASSES = ["A", "D", "H"]           # alphabetical encoding A=0, D=1, H=2
@@ -47,7 +49,12 @@ def high_performer_model(spark: SparkSession, folder: str, refit: bool = False)
 
 def label_counts(rows: DataFrame) -> DataFrame:
     """Row and positive counts per split of the high-performer rows."""
-    return rows.groupBy("split").agg(F.count(F.lit(1)).alias("n_rows"), F.sum("label").alias("n_positive"))
+    return rows.groupBy("split").agg(F.count(F.lit(1)).alias("n_rows"), F.sum(F.col("label").cast("long")).alias("n_positive"))
+
+
+def high_performer_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How many teams the high-performer model learns from and is tested on, and how many of them are positive."""
+    return label_counts(high_performer_rows(read_table(spark, folder, "feature_push_log")))
 
 
 def train_high_performer(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,19 +142,26 @@ def _forest(spark: SparkSession, model: BoostedModel):
 
 def tree_dump(spark: SparkSession, folder: str) -> DataFrame:
     """Every node of every tree of the match model."""
-    model = match_model(spark, folder)
-    nodes = model.node_table(spark, model.path)
+    return _named_nodes(spark, match_model(spark, folder))
+
+
+def _named_nodes(spark: SparkSession, model: BoostedModel) -> DataFrame:
     names = F.array(*[F.lit(c) for c in model.features])
-    return nodes.withColumn("feature", F.when(F.col("feature_index").isNotNull(), F.element_at(names, F.col("feature_index") + 1)))
+    return model.node_table(spark, model.path).withColumn(
+        "feature", F.when(F.col("feature_index").isNotNull(), F.element_at(names, F.col("feature_index") + 1)))
 
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Split count, mean gain and mean cover per model feature, ranked by gain."""
-    dump = tree_dump(spark, folder).where(~F.col("is_leaf"))
+    return importance_job(spark, match_model(spark, folder))
+
+
+def importance_job(spark: SparkSession, model: BoostedModel) -> DataFrame:
+    dump = _named_nodes(spark, model).where(~F.col("is_leaf"))
     per = dump.groupBy("feature").agg(
         F.count(F.lit(1)).alias("weight"), F.avg("gain").alias("gain"), F.avg("cover").alias("cover")
     )
-    names = spark.range(1).select(F.explode(F.array(*[F.lit(c) for c in MATCH_FEATURES])).alias("feature"))
+    names = spark.range(1).select(F.explode(F.array(*[F.lit(c) for c in model.features])).alias("feature"))
     j = names.join(per, "feature", "left").select(
         "feature",
         F.coalesce(F.col("weight"), F.lit(0)).cast("long").alias("weight"),
@@ -315,16 +329,26 @@ def predicted_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
                        argmax_label("p_h", "p_d", "p_a").alias("prediction"), F.col("label").alias("actual"))
 
 
-def form_model_reports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Accuracy, classification report, confusion matrix, majority baseline and importance."""
-    pva = predicted_vs_actual(spark, folder).select(F.col("actual").alias("label"), "prediction")
-    rows = form_rows(spark, folder)
-    pred_all = train_form_model(spark, folder).join(rows.select("file_name", "line_no", "row_index"), ["file_name", "line_no"])
-    majority = RE.majority_baseline_job(
-        pred_all.select("row_index", "label", F.lit(None).cast("string").alias("prediction")))
-    return {
-        "accuracy": RE.accuracy_job(pva),
-        "classification_report": RE.classification_report_job(pva),
-        "confusion_matrix": RE.confusion_matrix_job(pva),
-        "majority_baseline": majority,
-    }
+def form_model_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How good the form model is on held-out matches, one measure per row: report, item, measure, value.
+
+    Holds the accuracy, precision, recall, F1 and support per class, the
+    confusion matrix (item ``H>D``: label H predicted as D), the accuracy of
+    always predicting the most common training label, and the features' share
+    of gain.
+    """
+    model = form_model(spark, folder)
+    rows = stored_table(model.predict_proba(form_rows(spark, folder)).select(
+        "row_index", "split", "label", argmax_label("p_h", "p_d", "p_a").alias("prediction")), "form_model_report", "predictions")
+    test = rows.where(F.col("split") == "test")
+    per_class = RE.classification_report_job(test)
+    parts = [
+        ("accuracy", F.lit("test"), ["accuracy", "n"], RE.accuracy_job(test)),
+        ("classification_report", F.col("class_name"), ["precision", "recall", "f1", "support"], per_class),
+        ("confusion_matrix", F.concat_ws(">", "label", "prediction"), ["n"], RE.confusion_matrix_job(test)),
+        ("majority_baseline", F.col("majority_label"), ["accuracy", "n_test"], RE.majority_baseline_job(rows.drop("split"))),
+        ("feature_importance", F.col("feature"), ["gain_share"], importance_job(spark, model)),
+    ]
+    long = [df.select(F.lit(name).alias("report"), item.alias("item"), F.explode(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])).alias("m")) for name, item, measures, df in parts]
+    return reduce(DataFrame.unionByName, long).select("report", "item", "m.measure", "m.value")

@@ -9,6 +9,7 @@ import pytest
 
 from pitchframe.models.boosting import BoostedModel, BoostSpec
 from pitchframe.models.registry import model_path, stored_or_train
+from pitchframe.models.softmax import matrix_of, staged_probabilities
 from pitchframe.models.trees import Tree, build_forest, forest_shap, staged_margins, tree_shap
 from pitchframe.plans import features as FE
 from pitchframe.plans.events import _events, matches_job
@@ -112,3 +113,20 @@ def test_new_data_gets_a_new_model(spark, tmp_path):
     assert model(rows) == first
     spark.createDataFrame(rows, "a double, y int").write.mode("append").parquet(table)
     assert model(rows + rows) != first
+
+
+def test_training_loss_never_rises_and_missing_values_split_apart(spark):
+    # Made-up rows: the class follows from whether a value is missing, and from its sign.
+    draw = np.random.default_rng(3)
+    rows = [(None if i % 3 == 0 else float(draw.normal()), float(draw.normal())) for i in range(600)]
+    labelled = [(a, b, "D" if a is None else "HA"[int((a > 0) != (draw.random() < 0.1))]) for a, b in rows]
+    df = spark.createDataFrame(labelled, "a double, b double, y string")
+    for spec in (BoostSpec(3, 0.3, 25), BoostSpec(3, 1.0, 25, subsample=0.3, feature_subset="0.5")):
+        model = BoostedModel.fit(df, ["a", "b"], "y", ["H", "D", "A"], spec)
+        x = matrix_of(np.array([(np.nan if a is None else a, b) for a, b, _ in labelled]))
+        p = staged_probabilities(build_forest(model.nodes), model.classes, x)
+        y = np.array(["HDA".index(c) for *_, c in labelled])
+        loss = -np.log(p[np.arange(len(y)), :, y]).mean(0)
+        assert loss.shape == (25,) and np.diff(loss).max() <= 1e-9 and loss[-1] < 0.5
+        predicted = model.predict_proba(df.where("a is null")).selectExpr("min(p_d)").first()[0]
+        assert predicted > 0.8
