@@ -12,10 +12,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pitchframe.sources.tables import ship_package
 
 
+ROWS_AT_ONCE = 500
+
+
 class WordCache(dict):
     """Remembers ``work(word)``; starts afresh between texts once it holds ``most`` words."""
 
-    def __init__(self, work: Callable, most: int = 400_000):
+    def __init__(self, work: Callable, most: int = 250_000):
         super().__init__()
         self.work, self.most = work, most
 
@@ -33,7 +36,7 @@ def map_batches(df: DataFrame, value_col: str, make: Callable[[], Callable], fie
     """Replace one column by columns ``fields`` computed from it; the others pass through.
 
     ``make`` runs once per task and returns a function from a list of values
-    to one list for each new column.
+    to one list for each new column.  Few rows are Python objects at a time.
     """
     ship_package(df.sparkSession)
     new = T.StructType.fromDDL(fields)
@@ -42,7 +45,7 @@ def map_batches(df: DataFrame, value_col: str, make: Callable[[], Callable], fie
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
-        for batch in batches:
+        for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, max(b.num_rows, 1), ROWS_AT_ONCE)):
             columns = work(batch.column(value_col).to_pylist()) if batch.num_rows else [[]] * len(types)
             made = [pa.array(v, type=t.type) for v, t in zip(columns, types, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(f.name) for f in passed] + made, names=[f.name for f in passed] + [t.name for t in types])
