@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchframe.llm.storage import saved
+from pitchframe.llm.storage import discard, saved
 
 MOST_REPEATS = 3.0
+SEEDS = 32
 
 
 def count_words(text: str):
@@ -38,26 +39,43 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], most_repeats: f
     return level.select("source", "source_size", target.alias("target"))
 
 
+def _copies(key: Column, seed: Column, rate: Column) -> Column:
+    """Copies of a document at a rate: its whole part, and one more with the fraction's probability."""
+    draw = F.shiftrightunsigned(F.xxhash64(seed, key), 11) / F.lit(float(2**53))
+    return (F.floor(rate) + F.when(draw < rate - F.floor(rate), 1).otherwise(0)).cast("int")
+
+
 def repeat_counts(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-    weights: tuple[float, ...] = (1, 2, 3), most_repeats: float = MOST_REPEATS, seed: int = 11,
+    weights: tuple[float, ...] = (1, 2, 3), most_repeats: float = MOST_REPEATS, seeds: int = SEEDS,
 ) -> DataFrame:
     """How often the mix takes each document: (row, size, source_size, target, copies).
 
     ``row`` holds all columns of the document.  A source's rate is its target
     over its size; each document is taken floor(rate) times, and once more
     with probability equal to the fraction, decided by a hash of its id and
-    text, so reruns agree.  A null or empty text has size 0; a source
-    without words has rate 0.  Null sources form one source of their own.
+    text, so reruns agree.  In a source of few or very unequal documents one
+    draw can land far from the target, so the words that each of ``seeds``
+    hash seeds would take are summed, and every source uses its closest seed.
+    A null or empty text has size 0; a source without words has rate 0.  Null
+    sources form one source of their own.
     """
-    sized = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[source_col].alias("source"), count_words(text_col).alias("size"))
-    totals = saved(sized.groupBy("source").agg(F.sum("size").alias("source_size")), "mixing")
-    targets = saved(source_targets(totals, weights, most_repeats), "mixing")
-    joined = sized.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")), "left")
-    rate = F.when(F.col("source_size") > 0, F.least(F.lit(most_repeats), F.col("target") / F.col("source_size"))).otherwise(0.0)
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("row")[id_col], F.col("row")[text_col]), 11) / F.lit(float(2**53))
-    copies = F.floor(rate) + F.when(draw < rate - F.floor(rate), 1).otherwise(0)
-    return joined.select("row", "size", "source_size", "target", copies.cast("int").alias("copies"))
+    key = F.xxhash64(docs[id_col], docs[text_col])
+    sized = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[source_col].alias("source"), count_words(text_col).alias("size"), key.alias("key"))
+    slim = saved(sized.select("source", "size", "key"), "mixing")
+    targets = saved(source_targets(slim.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most_repeats), "mixing")
+    rates = targets.select(
+        F.col("source").alias("of"), "source_size", "target",
+        F.when(F.col("source_size") > 0, F.least(F.lit(most_repeats), F.col("target") / F.col("source_size"))).otherwise(0.0).alias("rate"))
+    same = F.col("source").eqNullSafe(F.col("of"))
+
+    tried = slim.where("size > 0").join(rates, same).withColumn("seed", F.explode(F.sequence(F.lit(0), F.lit(seeds - 1))))
+    taken = tried.groupBy("of", "target", "seed").agg(F.sum(F.col("size") * _copies(F.col("key"), F.col("seed"), F.col("rate"))).alias("taken"))
+    best = taken.groupBy(F.col("of").alias("best_of")).agg(F.min_by("seed", F.struct(F.abs(F.col("taken") - F.col("target")), "seed")).alias("seed"))
+    chosen = saved(rates.join(best, F.col("of").eqNullSafe(F.col("best_of")), "left").drop("best_of"), "mixing")
+    discard(slim, targets)
+    copies = _copies(F.col("key"), F.coalesce("seed", F.lit(0)), F.col("rate"))
+    return sized.join(chosen, same, "left").select("row", "size", "source_size", "target", copies.alias("copies"))
 
 
 def mixed(docs: DataFrame, **options) -> DataFrame:

@@ -9,15 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.llm.storage import saved
-from pitchframe.llm.vectors import best_in_blocks, in_cells, ranked, sampled, usable
+from pitchframe.llm.vectors import best_in_blocks, by_length, cells_for, in_cells, ranked, sampled, usable
 
 
 def neighbour_graph(v: np.ndarray, k: int) -> np.ndarray:
     """Row numbers of the ``k`` largest inner products of each row with the others."""
     k = min(k, len(v) - 1)
     parts = []
-    for at in range(0, len(v), 512):
-        score = v[at : at + 512] @ v.T
+    for at in range(0, len(v), 128):
+        score = v[at : at + 128] @ v.T
         score[np.arange(len(score)), np.arange(at, at + len(score))] = -np.inf
         parts.append(np.argpartition(-score, k - 1, 1)[:, :k])
     return np.concatenate(parts)
@@ -101,16 +101,14 @@ class PartitionIndex:
         return chosen
 
 
-def learn_partitions(v: np.ndarray, depth: int = 4, k: int = 20, recall: float = 0.97) -> PartitionIndex | None:
-    """Learn partitions from a sample of vectors; None if it is too small to cut.
+def learn_partitions(v: np.ndarray, depth: int, k: int = 20, recall: float = 0.97) -> PartitionIndex:
+    """Learn 2 ** depth partitions from a sample of vectors.
 
     A first network learns the balanced partition of the neighbour graph and
     places all vectors.  A second one, fitted on one half of the sample,
     learns where neighbours were placed; on the other half the probability
     mass to visit is raised until the wanted recall is reached.
     """
-    if len(v) < 8 * 2**depth:
-        return None
     graph = neighbour_graph(v, k)
     parts = 2**depth
     place = train_router(v, np.eye(parts)[balanced_parts(v, graph, depth)])
@@ -131,25 +129,32 @@ def nearest_neighbours(
     """About the ``k`` largest inner products of each query with all other vectors.
 
     Returns (query_id, rank, vec_id, score), best first, ties to the smaller
-    id.  The partitions are learned from about ``sample`` vectors; every
-    vector is indexed, and the partitions a query visits are searched whole.
-    Vectors that cannot be compared (see ``usable``) take no part; fewer than
-    ``k`` others give fewer rows, and an empty table gives none.
+    id.  The number of partitions grows with the table (see ``cells_for``);
+    they are learned from about ``sample`` vectors, or 32 for each partition
+    if that is more.  Every vector is indexed, and the partitions a query
+    visits are searched whole.  Vectors that cannot be
+    compared (see ``usable``) take no part, and only vectors of one length are
+    compared with each other; fewer than ``k`` others give fewer rows, and an
+    empty table gives none.
     """
     rows = usable(vectors, id_col, vector_col, nonzero=True)
-    drawn, count = sampled(rows, sample)
-    index = learn_partitions(drawn)
-
-    def placed(v):
-        return {"cell": (index.place.shares(v).argmax(1) if index else np.zeros(len(v))).astype(np.int32)}
-
-    def visited(v):
-        chosen = index.visits(v) if index else np.ones((len(v), 1), bool)
-        return {"cells": [np.nonzero(row)[0].astype(np.int32) for row in chosen]}
-
-    cells = saved(in_cells(rows, placed, "cell int"), "nearest")
-    sizes = cells.groupBy("cell").agg(F.count("*").alias("rows"))
-    stored = cells.join(F.broadcast(sizes), "cell").select(F.col("id").alias("vec_id"), "v", "cell", "rows")
-    asked = rows.withColumnRenamed("id", id_col).where(is_query).withColumnRenamed(id_col, "id")
-    queries = in_cells(asked, visited, "cells array<int>").select(F.col("id").alias("query_id"), F.col("v").alias("q"), F.explode("cells").alias("cell"))
-    return ranked(best_in_blocks(queries, stored, k, asked.count()), k)
+
+    def search(rows: DataFrame, count: int, length: int) -> DataFrame:
+        parts = cells_for(count)
+        # A table of one partition has nothing to learn.
+        index = learn_partitions(sampled(rows, max(sample, 32 * parts), count), parts.bit_length() - 1) if parts > 1 else None
+
+        def placed(v):
+            return {"cell": (index.place.shares(v).argmax(1) if index else np.zeros(len(v))).astype(np.int32)}
+
+        def visited(v):
+            chosen = index.visits(v) if index else np.ones((len(v), 1), bool)
+            return {"cells": [np.nonzero(row)[0].astype(np.int32) for row in chosen]}
+
+        cells = saved(in_cells(rows, placed, "cell int"), "nearest").withColumnRenamed("id", "vec_id")
+        asked = rows.withColumnRenamed("id", id_col).where(is_query).withColumnRenamed(id_col, "id")
+        queries = in_cells(asked, visited, "cells array<int>").select(F.col("id").alias("query_id"), F.col("v").alias("q"), F.explode("cells").alias("cell"))
+        return best_in_blocks(saved(queries, "nearest"), cells, k)
+
+    found = by_length(rows, search)
+    return ranked(rows.select(F.col("id").alias("query_id"), F.col("id").alias("vec_id"), F.lit(0.0).alias("score")) if found is None else found, k)

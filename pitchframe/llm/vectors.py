@@ -2,34 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchframe.llm.storage import saved
 from pitchframe.sources.tables import ship_package
 
 ROWS_PER_BLOCK = 20_000
-QUERIES_PER_BLOCK = 2_000
+QUERIES_PER_BLOCK = 10_000
 CHUNK = 128
 
 
 def usable(vectors: DataFrame, id_col: str, vector_col: str, nonzero: bool) -> DataFrame:
     """(id, v) of the vectors that can be compared, as doubles.
 
-    Null vectors, those with a null, NaN or infinite component and, if asked,
-    zero vectors are left out, as are ids that are null and vectors of
-    another length than most.
+    Null and empty vectors, those with a null, NaN or infinite component and,
+    if asked, zero vectors are left out, as are ids that are null.
     """
     v = F.col(vector_col).cast("array<double>")
     bad = F.exists(v, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), v.alias("v"), bad.alias("bad")).where("id is not null and v is not null and not bad and size(v) > 0")
     if nonzero:
         rows = rows.where(F.exists("v", lambda x: x != 0))
-    common = rows.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.where(F.size("v") == (common["n"] if common else 0)).select("id", "v")
+    return rows.select("id", "v")
+
+
+def by_length(rows: DataFrame, search: Callable[[DataFrame, int, int], DataFrame]) -> DataFrame | None:
+    """Union of ``search`` (rows, their number, their length) over the vectors of each length; None without rows.
+
+    Vectors of different lengths have no inner product, so each length is a
+    search of its own.
+    """
+    found = rows.groupBy(F.size("v").alias("length")).count().orderBy("length").collect()
+    parts = [search(rows.where(F.size("v") == r["length"]), r["count"], r["length"]) for r in found]
+    return reduce(DataFrame.unionByName, parts) if parts else None
 
 
 def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -43,25 +54,25 @@ def block_of(key: str, count: Column | int) -> Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(count)).cast("int")
 
 
-def best_in_blocks(queries: DataFrame, rows: DataFrame, k: int, query_count: int, block_rows: int = ROWS_PER_BLOCK) -> DataFrame:
+def best_in_blocks(queries: DataFrame, rows: DataFrame, k: int, block_rows: int = ROWS_PER_BLOCK) -> DataFrame:
     """Each query's ``k`` best inner products in each block of the cells it visits: (query_id, vec_id, score).
 
-    ``queries`` has (query_id, q, cell), ``rows`` (vec_id, v, cell, rows), the
-    last being the number of rows in the cell.  Cells are cut into blocks of
-    bounded size, and so are their queries, so that no task holds a whole cell.
+    ``queries`` has (query_id, q, cell), ``rows`` (vec_id, v, cell).  Cells are
+    cut into blocks of bounded size, and so are the queries that visit them,
+    so that no task holds a whole cell.  A vector is copied once for every
+    ``QUERIES_PER_BLOCK`` visits of its own cell.
     """
     ship_package(rows.sparkSession)
-    query_blocks = max(1, -(-query_count // QUERIES_PER_BLOCK))
-    blocks = F.ceil(F.col("rows") / block_rows).cast("int")
-    sizes = rows.select("cell", blocks.alias("blocks")).distinct()
-    left = queries.join(F.broadcast(sizes), "cell").select("query_id", "q", "cell", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), block_of("query_id", query_blocks).alias("part"))
-    right = rows.select("vec_id", "v", "cell", F.pmod(F.xxhash64("vec_id"), blocks).cast("int").alias("block"), F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("part"))
+    sizes = saved(rows.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks")).join(
+        queries.groupBy("cell").agg(F.ceil(F.count("*") / QUERIES_PER_BLOCK).cast("int").alias("parts")), "cell"), "vector-blocks")
+    left = queries.join(sizes, "cell").select("query_id", "q", "cell", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), block_of("query_id", F.col("parts")).alias("part"))
+    right = rows.join(sizes, "cell").select("vec_id", "v", "cell", block_of("vec_id", F.col("blocks")).alias("block"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
 
     def search(wanted: pa.Table, found: pa.Table) -> pa.Table:
         out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         if wanted.num_rows and found.num_rows:
-            asked, ids = wanted["query_id"].to_numpy(), found["vec_id"].to_numpy()
-            q, v = matrix(wanted["q"]), matrix(found["v"])
+            asked, q = wanted["query_id"].to_numpy(), matrix(wanted["q"])
+            ids, v = without_extra_copies(found["vec_id"].to_numpy(), matrix(found["v"]), k + 1)
             for at in range(0, len(q), CHUNK):
                 out.append(_best(asked[at : at + CHUNK], q[at : at + CHUNK], ids, v, k))
         columns = [np.concatenate(c) for c in zip(*out)] if out else [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
@@ -71,6 +82,22 @@ def best_in_blocks(queries: DataFrame, rows: DataFrame, k: int, query_count: int
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(search, "query_id long, vec_id long, score double")
 
 
+def without_extra_copies(ids: np.ndarray, v: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keep the ``most`` smallest ids of each group of equal vectors.
+
+    Equal vectors score alike and ties go to the smaller id, so the rest can
+    never be among a query's best; one more than the wanted number is needed
+    where the query itself is one of them.
+    """
+    order = np.argsort(ids, kind="stable")
+    ids, v = ids[order], np.ascontiguousarray(v[order])
+    _, group = np.unique(v.view(np.dtype((np.void, v.dtype.itemsize * v.shape[1]))).ravel(), return_inverse=True)
+    together = np.argsort(group, kind="stable")
+    place = np.arange(len(ids)) - np.searchsorted(group[together], group[together])
+    kept = np.sort(together[place < most])
+    return ids[kept], v[kept]
+
+
 def _best(asked: np.ndarray, q: np.ndarray, ids: np.ndarray, v: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     rough = q @ v.T
     rough[asked[:, None] == ids[None, :]] = -np.inf
@@ -97,17 +124,30 @@ def in_cells(rows: DataFrame, assign: Callable[[np.ndarray], dict[str, np.ndarra
     names = rows.columns
 
     def run(batches):
-        for batch in batches:
-            if batch.num_rows:
-                new = assign(matrix(batch.column("v")))
-                yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, new.values())], names=[*names, *new])
+        for batch in slices(batches):
+            new = assign(matrix(batch.column("v")))
+            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, new.values())], names=[*names, *new])
 
     return rows.mapInArrow(run, f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in rows.schema)}, {fields}")
 
 
-def sampled(rows: DataFrame, most: int) -> tuple[np.ndarray, int]:
-    """About ``most`` vectors drawn by a hash of their ids, and the count of all."""
-    count = rows.count()
+def sampled(rows: DataFrame, most: int, count: int) -> np.ndarray:
+    """About ``most`` of ``count`` vectors, drawn by a hash of their ids."""
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(5), "id"), 11) / F.lit(float(2**53))
-    drawn = rows.where(draw < most / max(count, 1)).select("v").toArrow()
-    return matrix(drawn["v"]), count
+    return matrix(rows.where(draw < most / max(count, 1)).select("v").toArrow()["v"])
+
+
+def cells_for(count: int) -> int:
+    """Number of cells for ``count`` vectors: a power of two near the cube root of half of them.
+
+    An index of this size can still be learned from a sample on the driver
+    (1,024 cells for a billion vectors), while cells grow slower than the table.
+    """
+    return 2 ** max(0, round(np.log2(max(count, 2) / 2) / 3))
+
+
+def slices(batches: Iterable[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    """Short pieces of all batches, so that a matrix of rows by cells stays small."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)

@@ -135,6 +135,14 @@ def test_mixing_reaches_targets_and_repeats_exactly(spark):
     assert mixing.mixed(docs).columns == docs.columns
 
 
+def test_mixing_comes_near_the_target_of_a_source_with_few_unequal_documents(spark):
+    sizes = [(s, n) for s, many in {"a": [900, 400, 250, 160, 90, 60, 35, 20, 12, 5], "b": [30] * 40, "c": [7] * 300}.items() for n in many]
+    docs = frame(spark, [" ".join(["w"] * n) for _, n in sizes], source=[s for s, _ in sizes])
+    for source in "abc":
+        of = [r for r in mixing.repeat_counts(docs).collect() if r.row.source == source]
+        assert sum(r.size * r.copies for r in of) == pytest.approx(of[0].target, rel=0.05)
+
+
 def test_near_duplicates_share_a_class_and_others_do_not(spark):
     draw = random.Random(5)
     words = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(3000)]

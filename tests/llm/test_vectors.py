@@ -53,3 +53,21 @@ def test_few_and_no_vectors(vectors):
     for search in (exact_top, nearest_neighbours):
         assert search(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
         assert search(table.where("vec_id < 3"), F.col("vec_id") == 0).count() == 2
+
+
+def test_vectors_of_each_length_are_searched_apart_and_ties_go_to_small_ids(spark):
+    rows = [(i, [1.0, 2.0, 3.0]) for i in range(300)] + [(i, [float(i), 1.0]) for i in range(300, 340)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    for search, k in ((exact_top, 10), (nearest_neighbours, 20)):
+        found = {}
+        for r in search(table, F.col("vec_id") % 20 == 0).orderBy("query_id", "rank").collect():
+            found.setdefault(r.query_id, []).append(r.vec_id)
+        assert set(found) == set(range(0, 340, 20))
+        assert found[0] == list(range(1, k + 1)) and found[280] == list(range(k))
+        assert found[320] == [i for i in range(339, 299, -1) if i != 320][:k]
+
+
+def test_searches_of_an_empty_table_and_of_a_single_vector_are_empty(spark):
+    for rows in ([], [(0, [1.0, 2.0])]):
+        table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+        assert exact_top(table, F.col("vec_id") == 0).count() == nearest_neighbours(table, F.col("vec_id") == 0).count() == 0
