@@ -7,11 +7,16 @@ Time helpers work on epoch values and never depend on the session time zone.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
 
+# Tab to carriage return, the four separator controls, and all Unicode spaces and separators.
+WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if "\t" <= c <= "\r" or "\x1c" <= c <= "\x1f" or unicodedata.category(c) in ("Zs", "Zl", "Zp"))
+
 
 def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -113,9 +118,14 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 
+def trimmed(text: str | Column) -> Column:
+    """Text without white space of any kind at its ends."""
+    return F.btrim(col_of(text), F.lit(WHITE_SPACE))
+
+
 def lenient_double(text: str | Column) -> Column:
-    """Trimmed decimal text to double; 'NaN' to NaN; anything else null."""
-    t = F.trim(col_of(text))
+    """Decimal text to double, white space around it ignored; 'NaN' to NaN; anything else null."""
+    t = trimmed(text)
     return (
         F.when(t == F.lit("NaN"), F.lit(float("nan")))
         .when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
@@ -124,7 +134,7 @@ def lenient_double(text: str | Column) -> Column:
 
 def lenient_int(text: str | Column) -> Column:
     """Trimmed whole-number text to int, else null ('2.0' is null)."""
-    t = F.trim(col_of(text))
+    t = trimmed(text)
     return F.when(t.rlike(INTEGER_TEXT), t.try_cast("int"))
 
 

@@ -25,6 +25,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchframe.sources.tables import stored_table
+
 Measure = tuple[str, Column]  # (kind, expression); kind is 'sum', 'max' or 'count'
 
 _UNB = Window.unboundedPreceding
@@ -108,6 +110,22 @@ def sequence_index(
     return out.withColumn(name, F.col(name).cast("long"))
 
 
+def global_index(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add the exact 0-based position of each row in ``order`` over the whole table.
+
+    Rows are sorted by range partitioning and written once with their position
+    inside the partition; one offset per partition, however many rows it has,
+    then makes the positions global.
+    """
+    # Upper bits of the id are the partition's number, the lower 33 the place in it.
+    placed = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_id", F.monotonically_increasing_id())
+    rows = stored_table(placed, "global_index", "rows").withColumn("_part", F.shiftright("_id", 33))
+    sizes = rows.groupBy(F.col("_part").alias("_of")).count()
+    starts = sizes.select("_of", F.coalesce(F.sum("count").over(Window.orderBy("_of").rowsBetween(_UNB, -1)), F.lit(0)).alias("_start"))
+    found = rows.join(F.broadcast(starts), F.col("_part") == F.col("_of"))
+    return found.select(*df.columns, (F.col("_start") + F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))).alias(name))
+
+
 def trailing_frame(
     df: DataFrame,
     keys: Sequence[str],

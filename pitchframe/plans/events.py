@@ -20,7 +20,7 @@ from pitchframe.operators.ordered import prefix_aggregate, trailing_frame
 from pitchframe.operators.teams import record_order, running_counters, team_records
 from pitchframe.schemas import AVERAGE, COUNTERS, MATCHES_COLUMNS, MAXIMUM, PINNACLE
 from pitchframe.sources import match_log
-from pitchframe.sources.tables import read_table, run_folder, stored_table
+from pitchframe.sources.tables import read_table, run_folder, stored_table, utc_milliseconds
 
 POS = ["log_partition", "log_offset"]
 REC_KEY = ["log_partition", "log_offset", "is_home"]
@@ -285,8 +285,9 @@ def team_stats_backfill(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "team_stats_backfill")
     _events(spark, folder).write.parquet(f"{out}/events")
     events = spark.read.parquet(f"{out}/events")
-    cumulative_stats_job(events).select("team_name", *COUNTERS, "event_timestamp").write.parquet(f"{out}/team_stats")
-    matches_job(events).drop(*POS).write.parquet(f"{out}/matches")
+    with utc_milliseconds(spark):
+        cumulative_stats_job(events).select("team_name", *COUNTERS, "event_timestamp").write.parquet(f"{out}/team_stats")
+        matches_job(events).drop(*POS).write.parquet(f"{out}/matches")
     return spark.read.parquet(f"{out}/team_stats")
 
 

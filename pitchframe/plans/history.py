@@ -11,12 +11,12 @@ from pitchframe.functions.columns import (
     implied_probabilities,
     lenient_double,
     lenient_int,
+    trimmed,
     utc_midnight,
 )
-from pitchframe.operators.ordered import trailing_frame
+from pitchframe.operators.ordered import global_index, trailing_frame
 from pitchframe.operators.quantiles import approx_quantiles, exact_summary
 from pitchframe.operators.teams import running_counters, split_sides
-from pitchframe.plans.events import with_row_index
 from pitchframe.schemas import AVERAGE, COUNTERS, EVENT_FIELDS, FORM_FEATURES, MAXIMUM, ODDS_COLUMNS, PINNACLE
 from pitchframe.sources.csv_lines import files_missing_columns, scan_lines
 from pitchframe.sources.tables import path_exists, read_table, run_folder, stored_table
@@ -33,7 +33,7 @@ def parse_all(scanned: DataFrame) -> DataFrame:
                                  "hg", "ag", "res", *_PRICE_SOURCES.values())]
     event_id = F.sha2(F.to_json(F.array(*fields)), 256)
     season = lenient_int("season")
-    res = F.trim(F.col("res"))
+    res = trimmed("res")
     match_date = F.try_to_date(F.col("date"), "dd/MM/yyyy")
     return scanned.select(
         *LINE_KEY,
@@ -62,7 +62,7 @@ def parse_matches_job(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def event_messages_job(parsed: DataFrame) -> DataFrame:
     """Keyed JSON match messages in match-date order with a 0-based ``seq``."""
-    ordered = with_row_index(parsed, ["match_date", "file_name", "line_no"], "seq")
+    ordered = global_index(parsed, ["match_date", "file_name", "line_no"], "seq")
     wire = F.struct(
         *[
             (F.date_format(F.col(n), "yyyy-MM-dd") if n == "match_date" else F.col(n)).alias(j)

@@ -15,6 +15,7 @@ from pitchframe.models.boosting import FORM_SPEC, HIGH_PERFORMER_SPEC, MATCH_RES
 from pitchframe.models.registry import model_path, stored_or_train, train_and_store
 from pitchframe.models.softmax import matrix_of, staged_probabilities
 from pitchframe.models.trees import build_forest, forest_shap
+from pitchframe.operators.ordered import global_index
 from pitchframe.plans import features as FE
 from pitchframe.plans import history as HI
 from pitchframe.plans import reports as RE
@@ -296,10 +297,8 @@ def score_matches(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ form model
 
 def form_rows(spark: SparkSession, folder: str) -> DataFrame:
-    from pitchframe.plans.events import with_row_index
-
     form = HI.form_training_job(HI._parsed(spark, folder))
-    ordered = with_row_index(form, ["match_date", "file_name", "line_no"], buckets=1)
+    ordered = global_index(form, ["match_date", "file_name", "line_no"], "row_index")
     return FE.with_time_split(ordered)
 
 

@@ -3,6 +3,11 @@
 import os
 import tempfile
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
+from pitchframe.operators.ordered import global_index
+from pitchframe.plans import events
 from pitchframe.plans import history as HI
 from pitchframe.sources.csv_lines import files_missing_columns, read_export_folder, scan_lines
 
@@ -60,3 +65,24 @@ def test_form_features_complete(spark, small):
     pdf = form.toPandas()
     assert len(pdf) > 0 and not pdf.isna().any().any()
     assert ((pdf.ps_prob_h + pdf.ps_prob_d + pdf.ps_prob_a - 1).abs() < 1e-9).all()
+
+
+def test_any_white_space_around_numbers_and_results_is_ignored(spark):
+    line = "X,L,\t2019,01/03/2019,,A,B,\t2,3 ,\tH ,\t1.5,4.0 ,6.0,1,1,1,1,1,1"
+    p = HI.parse_matches_job(_lines(spark, {"a.csv": [HEADER, line]}))[0].first()
+    assert (p.season, p.home_goals, p.away_goals, p.result) == (2019, 2, 3, "H")
+    assert (p.odds_pinnacle_home, p.odds_pinnacle_draw) == (1.5, 4.0)
+
+
+def test_global_index_numbers_all_rows_in_order(spark):
+    rows = [((i * 37) % 50 if i % 9 else None, f"f{i % 3}") for i in range(5000)]
+    table = spark.createDataFrame(rows, "a long, b string").repartition(7)
+    found = sorted(global_index(table, ["a", "b"], "n").collect(), key=lambda r: r.n)
+    assert [r.n for r in found] == list(range(5000))
+    assert [(r.a, r.b) for r in found] == sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
+    assert global_index(table.where("a < 0"), ["a", "b"], "n").count() == 0
+
+
+def test_stored_team_stats_have_utc_milliseconds(spark, small):
+    file = events.team_stats_backfill(spark, small).inputFiles()[0].removeprefix("file://")
+    assert pq.read_schema(file).field("event_timestamp").type == pa.timestamp("ms", tz="UTC")
