@@ -98,3 +98,8 @@ def test_decode_matches_python_on_dirty_log(spark, odd):
             assert g[name] == v[name] or (pd.isna(g[name]) and pd.isna(v[name])), (k, name)
     rejects = match_log.decode_rejects(log)
     assert rejects.count() + len(got) == log.count()
+
+
+def test_each_message_is_parsed_once(spark, small):
+    plan = match_log.accepted_events(spark.read.parquet(f"{small}/match_log.parquet"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") + plan.count("parse_json") == 1
