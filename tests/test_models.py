@@ -9,7 +9,7 @@ import pytest
 
 from pitchframe.models.boosting import BoostedModel, BoostSpec
 from pitchframe.models.registry import model_path, stored_or_train
-from pitchframe.models.softmax import matrix_of, staged_probabilities
+from pitchframe.models.softmax import Block, Growing, matrix_of, staged_probabilities
 from pitchframe.models.trees import Tree, build_forest, forest_shap, staged_margins, tree_shap
 from pitchframe.plans import features as FE
 from pitchframe.plans.events import _events, matches_job
@@ -130,3 +130,17 @@ def test_training_loss_never_rises_and_missing_values_split_apart(spark):
         assert loss.shape == (25,) and np.diff(loss).max() <= 1e-9 and loss[-1] < 0.5
         predicted = model.predict_proba(df.where("a is null")).selectExpr("min(p_d)").first()[0]
         assert predicted > 0.8
+
+
+def test_sums_of_a_block_count_every_row_once():
+    draw = np.random.default_rng(5)
+    x, y = draw.integers(0, 6, (3, 500)).astype(np.uint8), draw.integers(0, 2, 500).astype(np.uint8)
+    block = Block(x, y, np.arange(500, dtype=np.uint64), np.zeros((2, 500))).after([], 0, 0.7)
+    tree = Growing(0.1)
+    tree.split(0, 2, 3, 1.0, ((0.0, 1.0, 1.0), (0.0, 1.0, 1.0)))
+    g, h, n = block.sums([tree, tree], [[2], []], 6)[0]
+    rows = block.used & (x[2] > 3)
+    for feature in range(3):
+        for value in range(6):
+            here = rows & (x[feature] == value)
+            assert (g[0, feature, value], h[0, feature, value], n[0, feature, value]) == (block.g[0][here].sum(), block.h[0][here].sum(), here.sum())
