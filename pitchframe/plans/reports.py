@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchframe.functions.columns import favourite_label, implied_probabilities, mean_logloss_term, utc_year
-from pitchframe.plans.events import POS, _events, matches_job, with_row_index
+from pitchframe.plans.events import POS, _events, _priced_matches, matches_job, with_row_index
 from pitchframe.plans.features import active_teams_job, with_time_split
 from pitchframe.schemas import PINNACLE
-from pitchframe.sources.tables import read_table
+from pitchframe.sources.tables import read_table, stored_table
 
 CLASSES = ["H", "D", "A"]
 
@@ -203,7 +203,7 @@ def odds_logloss_by_season(spark: SparkSession, folder: str) -> DataFrame:
 
 def favourite_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Bookmaker-favourite prediction of each labelled, priced match."""
-    return favourite_predictions_job(_matches(spark, folder))
+    return favourite_predictions_job(_priced_matches(spark, folder))
 
 
 def accuracy(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,7 +223,7 @@ def classification_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def majority_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Test accuracy of always predicting the most common training label."""
-    return majority_baseline_job(favourite_predictions(spark, folder))
+    return majority_baseline_job(stored_table(favourite_predictions(spark, folder), "majority_baseline", "predictions"))
 
 
 def random_split(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ import json
 import pandas as pd
 import pytest
 
+from pitchframe.plans import events, features, reports
 from pitchframe.schemas import EVENT_FIELDS
 from pitchframe.sources import match_log
 
@@ -103,3 +104,9 @@ def test_decode_matches_python_on_dirty_log(spark, odd):
 def test_each_message_is_parsed_once(spark, small):
     plan = match_log.accepted_events(spark.read.parquet(f"{small}/match_log.parquet"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parseJson") + plan.count("parse_json") == 1
+
+
+@pytest.mark.parametrize("job", [events.last5_team_form, events.season_reset_stats, events.head_to_head, features.training_set, reports.favourite_predictions])
+def test_jobs_that_read_events_repeatedly_decode_them_once(spark, small, job):
+    plan = job(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "parseJson" not in plan and "parse_json" not in plan
