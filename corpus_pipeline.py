@@ -25,14 +25,17 @@ def drop_unwanted_languages(spark: SparkSession, docs: DataFrame, folder: str, u
     """Drop documents without a letter and those identified as one of the ``unwanted`` languages.
 
     Texts that give no evidence of a language stay, as do all texts with a
-    letter if no document has a language to learn from.
+    letter if no document has a language to learn from.  ``lang`` becomes the
+    language that the text gives evidence of, so that the corpus is labelled
+    by what its texts are and not by what they were delivered as.
     """
     filters = language.learn_languages(docs)
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs["text"].alias("text"))
     found = language.identify_languages(rows, filters)
     has_letter = (F.col("lang_pred") != language.UNDETERMINED) | F.coalesce(F.col("row.text").rlike(r"\p{L}"), F.lit(False))
     refused = F.col("lang_pred").isin(*unwanted) & (F.col("score") > 0)
-    return found.where(has_letter & ~refused).select("row.*")
+    lang = F.when(F.col("score") > 0, F.col("lang_pred")).otherwise(F.col("row.lang")).alias("lang")
+    return found.where(has_letter & ~refused).select(*[lang if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -54,11 +57,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, and whether decoding them gives the text back."""
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    texts = docs.select("doc_id", "source", F.sha2("text", 256).alias("text_sha256"), "text")
+    texts = docs.select("doc_id", "source", "lang", F.sha2("text", 256).alias("text_sha256"), "text")
     encoded = bpe.encode_texts(texts, ranks)
     decoded = bpe.decode_ids(encoded.withColumn("token_ids", F.col("ids")), ranks)
     same = F.coalesce(F.sha2("decoded", 256) == F.col("text_sha256"), F.length("decoded") == 0)
-    return decoded.select("doc_id", "source", "n_tokens", "token_ids", same.alias("round_trip"))
+    return decoded.select("doc_id", "source", "lang", "n_tokens", "token_ids", same.alias("round_trip"))
 
 
 STAGES = [

@@ -234,6 +234,15 @@ def test_only_letterless_and_unwanted_texts_leave_the_corpus(spark):
     assert kept(labelled, unwanted={"de"}) == [0, 2, 3]
 
 
+def test_the_corpus_is_labelled_with_the_language_of_its_texts(spark):
+    # Made-up sentences; one English text is delivered as German, one without a language.
+    english, german = "the weather was fine and they walked to the harbour", "das Wetter war gut und wir gingen zum Hafen"
+    docs = frame(spark, [english] * 6 + [german] * 15 + [english, "漢字"], lang=["en"] * 4 + ["de", None] + ["de"] * 15 + ["en", "ja"])
+    found = corpus_pipeline.drop_unwanted_languages(spark, docs, "")
+    assert found.columns == docs.columns
+    assert [r.lang for r in found.orderBy("doc_id").collect()] == ["en"] * 6 + ["de"] * 15 + ["en", "ja"]
+
+
 def test_empty_tables(spark, vocabularies):
     none = frame(spark, [], source=[], lang=[])
     assert mixing.mixed(none).count() == near_duplicates.near_duplicate_classes(none).count() == 0
