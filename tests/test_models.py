@@ -144,3 +144,14 @@ def test_sums_of_a_block_count_every_row_once():
         for value in range(6):
             here = rows & (x[feature] == value)
             assert (g[0, feature, value], h[0, feature, value], n[0, feature, value]) == (block.g[0][here].sum(), block.h[0][here].sum(), here.sum())
+
+
+def test_only_the_drawn_features_of_a_block_are_counted():
+    draw = np.random.default_rng(6)
+    x, y = draw.integers(0, 6, (4, 300)).astype(np.uint8), draw.integers(0, 2, 300).astype(np.uint8)
+    block = Block(x, y, np.arange(300, dtype=np.uint64), np.zeros((2, 300))).after([], 0, 0.7)
+    split = Growing(0.1)
+    split.split(0, 0, 2, 1.0, ((0.0, 1.0, 1.0), (0.0, 1.0, 1.0)))
+    for trees, leaves in (([Growing(0.1)] * 2, [[0], [0]]), ([split] * 2, [[1], [1, 2]])):
+        for some, every in zip(block.sums(trees, leaves, 6, [1, 2, 3]), block.sums(trees, leaves, 6)):
+            assert some.shape[2] == 3 and (some == every[:, :, 1:]).all() and some[2].sum() > 0
