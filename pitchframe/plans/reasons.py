@@ -33,7 +33,9 @@ def reason_codes_job(requests: DataFrame, online: DataFrame, model: SoftmaxModel
     """
     features, forest = model.features, build_forest(model.nodes)
     known = SV.matchup_features_job(SV.validate_requests_job(requests), online).where(F.size("missing") == 0)
-    scored = model.predict_proba(known).select("request_id", argmax_label("p_h", "p_d", "p_a").alias("prediction"), *[F.col(c).cast("double").alias(c) for c in features])
+    # Explaining takes far longer than reading: even requests that are read by one task are dealt out to all cores.
+    dealt = known.repartition(requests.sparkSession.sparkContext.defaultParallelism * 4, "request_id")
+    scored = model.predict_proba(dealt).select("request_id", argmax_label("p_h", "p_d", "p_a").alias("prediction"), *[F.col(c).cast("double").alias(c) for c in features])
 
     def explain(batches):
         for batch in batches:

@@ -68,3 +68,11 @@ def test_reasons_add_up_to_the_margin_and_name_the_strongest_features(spark, sma
         for r in parts:
             word = "supported_by_" if r.shap > 0 else "weakened_by_"
             assert r.reason_code == (word + r.feature if r["rank"] <= 3 and r.shap else None)
+
+
+def test_requests_read_by_one_task_are_explained_by_many(spark, small):
+    schema = "event_timestamp timestamp, result_letter string, " + ", ".join(f"{c} double" for c in MATCH_FEATURES)
+    model = BoostedModel.fit(spark.createDataFrame(training_rows(2), schema), MATCH_FEATURES, "result_letter", MATCH_CLASSES, TINY)
+    found = reason_codes_job(read_table(spark, small, "score_requests").coalesce(1), read_table(spark, small, "online_store_rows"), model)
+    above, below = found._jdf.queryExecution().optimizedPlan().toString().split("MapInPandas", 1)
+    assert "RepartitionByExpression" in below
