@@ -82,6 +82,24 @@ def test_handmade_messages(spark):
     assert {d[i].reject_reason for i in (1, 2, 3)} <= {"malformed", "empty"}
 
 
+def test_plain_messages_are_read_like_all_others(spark):
+    # Matches made up for the test; only messages in wire order without escapes or exponents are plain.
+    text = {j: "Äpfel, 3:1}" for j in TEXT}
+    good = {j: {**text, "matchDate": "2021-09-03", "season": 2021, "homeGoals": 3, "awayGoals": 0, "result": "H"}.get(j, 2.25) for j, _, _ in EVENT_FIELDS}
+    plain = [good, {**good, "oddsAvgAway": 7, "homeGoals": None, "result": None}, {j: v for j, v in good.items() if not j.startswith("odds")},
+             {**good, "matchDate": "2021-02-30"}, {**good, "season": 0, "country": ""}]
+    other = [dict(reversed(m.items())) for m in plain]
+    texts = [json.dumps(m, ensure_ascii=False) for m in plain + other]
+    doubtful = [texts[0].replace(*change) for change in (
+        ("2021,", "02021,"), ("}", ",}"), ('"season"', '"country"'), ("2.25", "2.25e0"), ("2021,", "3000000000,"), ("Äpfel", "\t"), ('"H"', "1"), ("2.25}", "2.25}}"))]
+    log = _log(spark, texts + doubtful)
+    assert log.where(log.msg_value.rlike(match_log._PLAIN)).count() == len(plain)
+    found = [r[5:] for r in match_log.decode_messages(log).orderBy("log_offset").collect()]
+    assert found[:5] == found[5:10]
+    assert [r[-1] for r in found[:5]] == [None, None, None, "bad date", None]
+    assert [r[-1] is None for r in found[10:]] == [py_decode(t) is not None for t in doubtful]
+
+
 def test_decode_matches_python_on_dirty_log(spark, odd):
     log = spark.read.parquet(f"{odd}/match_log.parquet")
     pdf = log.select("log_partition", "log_offset", "msg_value").toPandas()
