@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchframe.llm import bpe, language, line_dedup, mixing, near_duplicates
+from pitchframe.llm.batches import limit_transfers
 from pitchframe.llm.storage import saved
 from pitchframe.sources.tables import read_table
 
@@ -29,13 +30,15 @@ def drop_unwanted_languages(spark: SparkSession, docs: DataFrame, folder: str, u
     language that the text gives evidence of, so that the corpus is labelled
     by what its texts are and not by what they were delivered as.
     """
+    limit_transfers(spark)
     filters = language.learn_languages(docs)
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs["text"].alias("text"))
-    found = language.identify_languages(rows, filters)
-    has_letter = (F.col("lang_pred") != language.UNDETERMINED) | F.coalesce(F.col("row.text").rlike(r"\p{L}"), F.lit(False))
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns if c != "text"]).alias("row"), docs["text"].alias("text"))
+    found = language.identify_languages(rows, filters, keep_text=True)
+    has_letter = (F.col("lang_pred") != language.UNDETERMINED) | F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     refused = F.col("lang_pred").isin(*unwanted) & (F.col("score") > 0)
     lang = F.when(F.col("score") > 0, F.col("lang_pred")).otherwise(F.col("row.lang")).alias("lang")
-    return found.where(has_letter & ~refused).select(*[lang if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns])
+    columns = {"lang": lang, "text": F.col("text")}
+    return found.where(has_letter & ~refused).select(*[columns.get(c, F.col("row")[c].alias(c)) for c in docs.columns])
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -56,6 +59,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, and whether decoding them gives the text back."""
+    limit_transfers(spark)
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     texts = docs.select("doc_id", "source", "lang", F.sha2("text", 256).alias("text_sha256"), "text")
     encoded = bpe.encode_texts(texts, ranks)

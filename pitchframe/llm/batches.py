@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -32,15 +32,27 @@ class WordCache(dict):
         return self
 
 
-def map_batches(df: DataFrame, value_col: str, make: Callable[[], Callable], fields: str) -> DataFrame:
-    """Replace one column by columns ``fields`` computed from it; the others pass through.
+def limit_transfers(spark: SparkSession, rows: int = ROWS_AT_ONCE) -> None:
+    """Hand Python workers at most ``rows`` rows at a time, from now on in this session.
+
+    Each running task holds such a transfer outside the heap, once in the
+    executor and once in its worker, which adds up when rows are whole texts.
+    A lower limit that the session has stays.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, str(rows))
+
+
+def map_batches(df: DataFrame, value_col: str, make: Callable[[], Callable], fields: str, keep_value: bool = False) -> DataFrame:
+    """Replace one column by columns ``fields`` computed from it, or add them to it if ``keep_value``; the others pass through.
 
     ``make`` runs once per task and returns a function from a list of values
     to one list for each new column.  Few rows are Python objects at a time.
     """
     ship_package(df.sparkSession)
     new = T.StructType.fromDDL(fields)
-    passed = [f for f in df.schema if f.name != value_col]
+    passed = [f for f in df.schema if keep_value or f.name != value_col]
     types = list(to_arrow_schema(new))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,8 @@ from pitchframe.llm.storage import saved
 
 GRAM = 4
 SLOTS = 1 << 20
-CHUNK = 1 << 20
+CHUNK = 1 << 20  # characters of one text in a piece
+GATHERED = 1 << 17  # characters of several texts in a piece
 UNDETERMINED = "und"
 
 
@@ -57,7 +58,7 @@ def gram_hashes(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarra
     for i, text in enumerate(texts):
         for at in range(0, len(text or ""), CHUNK):
             part = text[max(0, at - GRAM + 1) : at + CHUNK]
-            if size + len(part) > CHUNK and parts:
+            if size + len(part) > GATHERED and parts:
                 yield hashed(parts)
                 parts, size = [], 0
             parts.append((i, part))
@@ -140,12 +141,12 @@ def learn_languages(
     return LanguageFilters(tuple(r["lang"] for r in learned), slots, filled**2, usual)
 
 
-def identify_languages(docs: DataFrame, filters: LanguageFilters, text_col: str = "text") -> DataFrame:
-    """Replace the text by ``lang_pred`` and ``score``, the share of its n-grams that the language knows.
+def identify_languages(docs: DataFrame, filters: LanguageFilters, text_col: str = "text", keep_text: bool = False) -> DataFrame:
+    """Replace the text by ``lang_pred`` and ``score``, the share of its n-grams that the language knows, or add them if ``keep_text``.
 
     Whole texts count.  A null text, or one without a letter, is ``und`` with
     score 0; letters that no language knows get the most common language with
     score 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(filters)
-    return map_batches(docs, text_col, lambda: shared.value.predict, "lang_pred string, score double")
+    return map_batches(docs, text_col, lambda: shared.value.predict, "lang_pred string, score double", keep_text)

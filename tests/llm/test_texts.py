@@ -243,6 +243,20 @@ def test_the_corpus_is_labelled_with_the_language_of_its_texts(spark):
     assert [r.lang for r in found.orderBy("doc_id").collect()] == ["en"] * 6 + ["de"] * 15 + ["en", "ja"]
 
 
+def test_texts_reach_python_workers_in_small_parts(spark):
+    texts = ["some words " * 200] * 1500
+    assert max(len(hashes) for hashes, _ in language.gram_hashes(texts)) <= 1 << 17
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    try:
+        docs = frame(spark, texts, lang=["en"] * len(texts)).coalesce(1)
+        kept = corpus_pipeline.drop_unwanted_languages(spark, docs, "")
+        sizes = kept.mapInArrow(lambda batches: (b.slice(0, 1).select(["doc_id"]).set_column(0, "n", [b.num_rows]) for b in batches), "n long").collect()
+        assert kept.columns == docs.columns and sum(r.n for r in sizes) == len(texts) and max(r.n for r in sizes) <= 500
+    finally:
+        spark.conf.set(name, before)
+
+
 def test_empty_tables(spark, vocabularies):
     none = frame(spark, [], source=[], lang=[])
     assert mixing.mixed(none).count() == near_duplicates.near_duplicate_classes(none).count() == 0
