@@ -12,9 +12,11 @@ from pitchframe.models.registry import model_path, stored_or_train
 from pitchframe.models.softmax import Block, Growing, matrix_of, staged_probabilities
 from pitchframe.models.trees import Tree, build_forest, forest_shap, staged_margins, tree_shap
 from pitchframe.plans import features as FE
+from pitchframe.plans import modeling as MO
 from pitchframe.plans.events import _events, matches_job
 from pitchframe.plans.modeling import MATCH_CLASSES, _feature_matrix
 from pitchframe.schemas import MATCH_FEATURES
+from pitchframe.sources import match_log
 from pyspark.sql import functions as F
 
 TINY = BoostSpec(max_depth=3, step_size=0.3, rounds=4)
@@ -155,3 +157,14 @@ def test_only_the_drawn_features_of_a_block_are_counted():
     for trees, leaves in (([Growing(0.1)] * 2, [[0], [0]]), ([split] * 2, [[1], [1, 2]])):
         for some, every in zip(block.sums(trees, leaves, 6, [1, 2, 3]), block.sums(trees, leaves, 6)):
             assert some.shape[2] == 3 and (some == every[:, :, 1:]).all() and some[2].sum() > 0
+
+
+@pytest.mark.parametrize("query", [MO.explain_prediction])
+def test_jobs_that_fit_the_match_model_decode_the_log_once(spark, small, monkeypatch, query):
+    decoded, decode = [], match_log.accepted_events
+    monkeypatch.setattr(match_log, "accepted_events", lambda log: decoded.append(log) or decode(log))
+    # A seed of its own: no other test has stored this model.
+    spec = BoostSpec(max_depth=2, step_size=0.3, rounds=2, seed=sum(map(ord, query.__name__)))
+    monkeypatch.setattr(MO, "MATCH_RESULT_SPEC", spec)
+    assert query(spark, small).count() > 0
+    assert len(decoded) == 1
