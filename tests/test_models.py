@@ -159,7 +159,7 @@ def test_only_the_drawn_features_of_a_block_are_counted():
             assert some.shape[2] == 3 and (some == every[:, :, 1:]).all() and some[2].sum() > 0
 
 
-@pytest.mark.parametrize("query", [MO.explain_prediction])
+@pytest.mark.parametrize("query", [MO.explain_prediction, MO.match_result_report])
 def test_jobs_that_fit_the_match_model_decode_the_log_once(spark, small, monkeypatch, query):
     decoded, decode = [], match_log.accepted_events
     monkeypatch.setattr(match_log, "accepted_events", lambda log: decoded.append(log) or decode(log))
