@@ -12,6 +12,7 @@ from pitchframe.models.registry import model_path, stored_or_train
 from pitchframe.models.softmax import Block, Growing, matrix_of, staged_probabilities
 from pitchframe.models.trees import Tree, build_forest, forest_shap, staged_margins, tree_shap
 from pitchframe.plans import features as FE
+from pitchframe.plans import feedback as FB
 from pitchframe.plans import modeling as MO
 from pitchframe.plans.events import _events, matches_job
 from pitchframe.plans.modeling import MATCH_CLASSES, _feature_matrix
@@ -159,7 +160,7 @@ def test_only_the_drawn_features_of_a_block_are_counted():
             assert some.shape[2] == 3 and (some == every[:, :, 1:]).all() and some[2].sum() > 0
 
 
-@pytest.mark.parametrize("query", [MO.explain_prediction, MO.match_result_report])
+@pytest.mark.parametrize("query", [MO.explain_prediction, MO.match_result_report, FB.prediction_feedback])
 def test_jobs_that_fit_the_match_model_decode_the_log_once(spark, small, monkeypatch, query):
     decoded, decode = [], match_log.accepted_events
     monkeypatch.setattr(match_log, "accepted_events", lambda log: decoded.append(log) or decode(log))
